@@ -236,26 +236,30 @@ MATCH_SCHEMA = T.StructType([
 ])
 
 
-def match_from_contingency(contingency: DataFrame, run_col: str = "run_id") -> DataFrame:
-    """Best mapping per run from a ``(run, cluster, label, n)`` contingency table."""
-    schema = T.StructType([T.StructField(run_col, contingency.schema[run_col].dataType)]
+def match_from_contingency(contingency: DataFrame, run_col: str | list[str] = "run_id") -> DataFrame:
+    """Best mapping per run from a ``(run..., cluster, label, n)`` contingency table.
+
+    ``run_col`` may name several key columns (for example lot and method).
+    """
+    keys = [run_col] if isinstance(run_col, str) else list(run_col)
+    schema = T.StructType([T.StructField(k, contingency.schema[k].dataType) for k in keys]
                           + MATCH_SCHEMA.fields[1:])
 
     def choose(pdf: pd.DataFrame) -> pd.DataFrame:
-        run = pdf[run_col].iloc[0]
         counts = {(int(c), str(lab)): int(n) for c, lab, n in
                   zip(pdf["cluster"], pdf["label"], pdf["n"])}
         clusters = sorted({int(c) for c in pdf["cluster"]})
         labels = sorted({str(lab) for lab in pdf["label"]})
         mapping = _best_mapping(clusters, labels, counts)
-        return pd.DataFrame({
-            run_col: [run] * len(clusters),
+        out = {k: [pdf[k].iloc[0]] * len(clusters) for k in keys}
+        out.update({
             "cluster": clusters,
             "label": mapping,
             "agree": [counts.get((c, m), 0) if m is not None else 0 for c, m in zip(clusters, mapping)],
         })
+        return pd.DataFrame(out)
 
-    return contingency.groupBy(run_col).applyInPandas(choose, schema).withColumn(
+    return contingency.groupBy(*keys).applyInPandas(choose, schema).withColumn(
         "cluster", F.col("cluster").cast("int"))
 
 
