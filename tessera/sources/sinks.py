@@ -112,10 +112,12 @@ def latest_of_current(rows: DataFrame) -> DataFrame:
 
 
 def _table_exists(spark: SparkSession, path: str) -> bool:
+    """True once a committed bucket partition exists under ``path``."""
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.exists(jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS")))
+    pattern = jvm.org.apache.hadoop.fs.Path(os.path.join(path, "bucket=*"))
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(pattern)
+    return found is not None and len(found) > 0
 
 
 def read_current_predictions(spark: SparkSession, table_path: str) -> DataFrame:
