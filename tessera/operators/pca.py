@@ -252,3 +252,75 @@ def pca_component_walk(clean: DataFrame, model: DataFrame, components: tuple[int
 def run_pca_component_walk(spark: SparkSession, folder: str) -> DataFrame:
     clean = load_clean_images(spark, folder)
     return pca_component_walk(clean, fit_by_group(clean))
+
+
+# ---------------------------------------------------------------- approximate spectrum
+
+def _sketch_pass(rows: DataFrame, bases: dict, d: int, q: int) -> dict:
+    """One scan computing ``X'X Q`` per label for the broadcast d x q matrices ``bases``.
+
+    Each task folds its rows into a d x q partial per label; the partials are summed over
+    (label, row) keys, so a pass shuffles d x q numbers per label and task instead of d x d.
+    """
+    import pyarrow as pa
+    from pyspark.sql import types as T
+
+    from tessera.functions.linalg import numpy_to_vectors, vectors_to_numpy
+
+    shared = rows.sparkSession.sparkContext.broadcast(bases)
+    schema = T.StructType([T.StructField("label", T.IntegerType()), T.StructField("i", T.IntegerType()),
+                           T.StructField("row", T.ArrayType(T.DoubleType())), T.StructField("n", T.LongType())])
+
+    def partials(batches):
+        qs = shared.value
+        acc: dict = {}
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            labels = np.asarray(batch.column(0).to_pylist())
+            x = vectors_to_numpy(batch.column(1), d)
+            for lab in np.unique(labels):
+                xs = x[labels == lab]
+                slot = acc.setdefault(int(lab), [np.zeros((d, q)), 0])
+                slot[0] += xs.T @ (xs @ qs[int(lab)])
+                slot[1] += len(xs)
+        for lab, (mat, count) in acc.items():
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([lab] * d, pa.int32()), pa.array(np.arange(d, dtype=np.int32)),
+                 numpy_to_vectors(mat), pa.array([count] + [0] * (d - 1), pa.int64())],
+                names=["label", "i", "row", "n"])
+
+    summed = (rows.select("label", "pixels").mapInArrow(partials, schema)
+              .groupBy("label", "i")
+              .agg(F.array(*[F.sum(F.col("row")[j]) for j in range(q)]).alias("row"), F.sum("n").alias("n")))
+    out: dict = {}
+    for r in summed.toLocalIterator():
+        slot = out.setdefault(r["label"], [np.zeros((d, q)), 0])
+        slot[0][r["i"]] = r["row"]
+        slot[1] += r["n"]
+    return out
+
+
+def pca_spectrum_approx(clean: DataFrame, top: int = 10, oversample: int = 10, power: int = 2,
+                        seed: int = 1990, d: int = IMAGE_SIZE) -> DataFrame:
+    """Leading per-label variances by randomized subspace iteration (power + 1 scans)."""
+    q = min(d, top + oversample)
+    labels = [r["label"] for r in clean.select("label").distinct().collect()]
+    rng = np.random.RandomState(seed)
+    bases = {lab: np.linalg.qr(rng.standard_normal((d, q)))[0] for lab in sorted(labels)}
+    products = {}
+    for _ in range(power + 1):
+        products = _sketch_pass(clean, bases, d, q)
+        if _ < power:
+            bases = {lab: np.linalg.qr(y)[0] for lab, (y, _n) in products.items()}
+    rows = []
+    for lab, (y, n) in products.items():
+        b = bases[lab].T @ y
+        vals = np.sort(np.linalg.eigvalsh((b + b.T) / 2))[::-1][:min(top, n, d)]
+        for j, v in enumerate(vals, start=1):
+            rows.append((int(lab), j, float(max(v, 0.0)) / (n - 1) if n > 1 else None))
+    return clean.sparkSession.createDataFrame(rows, "label int, component int, variance double")
+
+
+def run_pca_spectrum_approx(spark: SparkSession, folder: str) -> DataFrame:
+    return pca_spectrum_approx(load_clean_images(spark, folder))

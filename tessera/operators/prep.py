@@ -288,3 +288,18 @@ def seeded_shuffle(split_rows: DataFrame, seed: int = 1990) -> DataFrame:
 def run_seeded_shuffle(spark: SparkSession, folder: str) -> DataFrame:
     split = stratified_split(load_clean_images(spark, folder))
     return seeded_shuffle(split).select("image_id", "split", "shuffle_rank")
+
+
+def union_labelled(file_rows: DataFrame, clean: DataFrame) -> DataFrame:
+    """Parsed file rows and stored clean images in one table, tagged by source; duplicates stay."""
+    files = file_rows.select(F.lit("files").alias("source"), F.col("line_id").alias("id"), "label", "features")
+    vectors = clean.select(F.lit("vectors").alias("source"), F.col("image_id").alias("id"), "label",
+                           F.col("pixels").alias("features"))
+    return vectors.unionByName(files)
+
+
+def run_union_labelled(spark: SparkSession, folder: str) -> DataFrame:
+    from tessera.sources.digit_files import LINE_COLUMNS, parse_digit_lines, valid_digit_rows
+
+    lines = read_table(spark, folder, "image_lines", LINE_COLUMNS)
+    return union_labelled(valid_digit_rows(parse_digit_lines(lines)), load_clean_images(spark, folder))
