@@ -301,7 +301,7 @@ def _sketch_pass(rows: DataFrame, bases: dict, d: int, q: int) -> dict:
     return out
 
 
-def pca_spectrum_approx(clean: DataFrame, top: int = 10, oversample: int = 10, power: int = 2,
+def pca_spectrum_approx(clean: DataFrame, top: int = 10, oversample: int = 30, power: int = 4,
                         seed: int = 1990, d: int = IMAGE_SIZE) -> DataFrame:
     """Leading per-label variances by randomized subspace iteration (power + 1 scans)."""
     q = min(d, top + oversample)
