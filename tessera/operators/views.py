@@ -49,9 +49,12 @@ def with_gray_levels(clean: DataFrame, out_col: str = "levels") -> DataFrame:
 
 
 def gray_levels(clean: DataFrame) -> DataFrame:
-    return (with_gray_levels(clean)
-            .select("image_id", F.posexplode("levels").alias("pos", "level"))
-            .select("image_id", F.col("pos").cast("int"), "level"))
+    """One row per (image, position). The range is taken per row before the explode, so the
+    level is a plain code-generated expression on each exploded value."""
+    exploded = clean.select("image_id", F.array_min("pixels").alias("_lo"), F.array_max("pixels").alias("_hi"),
+                            F.posexplode("pixels").alias("pos", "v"))
+    return exploded.select("image_id", F.col("pos").cast("int"),
+                           gray_level_expr(F.col("v"), F.col("_lo"), F.col("_hi")).alias("level"))
 
 
 def run_gray_levels(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,17 +80,17 @@ def image_mosaic(clean: DataFrame, per_row: int = 10, per_sheet: int = 100,
                                  out_col="_i", lead_cols=["label"])
     idx = F.col("_i") - 1
     slot = F.pmod(idx, F.lit(per_sheet))
-    placed = (with_gray_levels(indexed)
-              .select("image_id",
-                      F.floor(idx / per_sheet).cast("int").alias("sheet"),
-                      F.pmod(slot, F.lit(per_row)).alias("_col"),
-                      F.floor(slot / per_row).alias("_row"),
-                      F.posexplode("levels").alias("pos", "level")))
+    placed = indexed.select("image_id",
+                            F.floor(idx / per_sheet).cast("int").alias("sheet"),
+                            F.pmod(slot, F.lit(per_row)).alias("_col"),
+                            F.floor(slot / per_row).alias("_row"),
+                            F.array_min("pixels").alias("_lo"), F.array_max("pixels").alias("_hi"),
+                            F.posexplode("pixels").alias("pos", "v"))
     return placed.select(
         "sheet",
         (F.lit(width) * F.col("_col") + F.pmod("pos", F.lit(width))).cast("int").alias("sheet_x"),
         (F.lit(width) * F.col("_row") + F.floor(F.col("pos") / width)).cast("int").alias("sheet_y"),
-        "level", "image_id")
+        gray_level_expr(F.col("v"), F.col("_lo"), F.col("_hi")).alias("level"), "image_id")
 
 
 def run_image_mosaic(spark: SparkSession, folder: str) -> DataFrame:
