@@ -4,10 +4,12 @@
 about ``n / block_rows`` blocks and every unordered block pair is one join key, so a lot
 with most of the rows spreads its quadratic work over many tasks instead of one.
 
-``knn_join`` is exact: training vectors are broadcast in chunks whose size is checked
-against a budget, each test batch computes its distances to a chunk in NumPy and keeps
-only the k nearest (with ties), and a window per test row merges the chunk candidates.
-Only O(k) candidate pairs per test row and chunk ever leave a task.
+``knn_join`` is exact. A training set whose size is within the broadcast budget is
+broadcast and each test batch computes its distances in NumPy; a larger one is cut into
+budget-sized blocks and joined block by block (test blocks x training blocks, one cogroup
+task per pair). Either way a task keeps only the k nearest (with ties) of each test row,
+and a window per test row merges the block candidates. Only O(k) candidate pairs per test
+row and block ever leave a task.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -79,22 +82,7 @@ CANDIDATE_SCHEMA = T.StructType([
 ])
 
 
-def _train_chunks(train: DataFrame, vec_col: str, d: int, budget_bytes: int) -> list[tuple]:
-    """Training rows gathered in chunks of at most ``budget_bytes`` of vectors each."""
-    per_row = d * 8 + 16
-    rows = train.count()
-    chunks = max(1, int(np.ceil(rows * per_row / budget_bytes)))
-    keyed = train.withColumn("_chunk", F.pmod(F.xxhash64("_id"), F.lit(chunks)))
-    out = []
-    for c in range(chunks):
-        part = keyed.where(F.col("_chunk") == c).select("_id", "_label", vec_col).collect()
-        if not part:
-            continue
-        ids = np.array([r[0] for r in part], dtype=np.int64)
-        labels = np.array([r[1] for r in part], dtype=np.int32)
-        mat = np.asarray([r[2] for r in part], dtype=np.float64).reshape(len(part), d)
-        out.append((ids, labels, mat))
-    return out
+TEST_BLOCK_ROWS = 4096
 
 
 def _nearest_in_chunk(x: np.ndarray, tmat: np.ndarray, k: int, rows_per_pass: int = 16):
@@ -113,41 +101,81 @@ def _nearest_in_chunk(x: np.ndarray, tmat: np.ndarray, k: int, rows_per_pass: in
             yield start + r, keep, drow[keep]
 
 
+def _candidates_frame(test_ids, x, tids, tlabels, tmat, k):
+    out_t, out_i, out_l, out_d = [], [], [], []
+    for r, keep, dist in _nearest_in_chunk(x, tmat, k):
+        out_t.append(np.full(len(keep), test_ids[r], dtype=np.int64))
+        out_i.append(tids[keep])
+        out_l.append(tlabels[keep])
+        out_d.append(dist)
+    if not out_t:
+        return None
+    return (np.concatenate(out_t), np.concatenate(out_i), np.concatenate(out_l).astype(np.int32),
+            np.concatenate(out_d))
+
+
+def _broadcast_candidates(test: DataFrame, train: DataFrame, k: int, vec_col: str, d: int) -> DataFrame:
+    """Training rows (checked to fit the budget) broadcast to a map-only pass over the test rows."""
+    spark = test.sparkSession
+    rows = train.select("_id", "_label", vec_col).collect()
+    ids = np.array([r[0] for r in rows], dtype=np.int64)
+    labels = np.array([r[1] for r in rows], dtype=np.int32)
+    mat = np.asarray([r[2] for r in rows], dtype=np.float64).reshape(len(rows), d)
+    shared = spark.sparkContext.broadcast((ids, labels, mat))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tids, tlabels, tmat = shared.value
+        for batch in batches:
+            if batch.num_rows == 0 or len(tids) == 0:
+                continue
+            got = _candidates_frame(batch.column(0).to_numpy(zero_copy_only=False),
+                                    vectors_to_numpy(batch.column(1), d), tids, tlabels, tmat, k)
+            if got is not None:
+                yield pa.RecordBatch.from_arrays([pa.array(a) for a in got], names=CANDIDATE_SCHEMA.fieldNames())
+
+    return test.select("_id", vec_col).mapInArrow(run, CANDIDATE_SCHEMA)
+
+
+def _block_candidates(test: DataFrame, train: DataFrame, k: int, vec_col: str, d: int,
+                      train_blocks: int, test_blocks: int) -> DataFrame:
+    """Block nested-loop join: every (test block, training block) pair is one cogroup task.
+
+    Both block sizes are bounded, so no task holds more than one block of each side, and
+    each task emits only the k nearest (with ties) of its test rows within its block.
+    """
+    tb = F.pmod(F.xxhash64("_id"), F.lit(test_blocks)).cast("int")
+    cb = F.pmod(F.xxhash64("_id"), F.lit(train_blocks)).cast("int")
+    left = (test.select("_id", vec_col).withColumn("_tb", tb)
+            .withColumn("_cb", F.explode(F.sequence(F.lit(0), F.lit(train_blocks - 1)))))
+    right = (train.select("_id", "_label", vec_col).withColumn("_cb", cb)
+             .withColumn("_tb", F.explode(F.sequence(F.lit(0), F.lit(test_blocks - 1)))))
+
+    def pair(lpdf: pd.DataFrame, rpdf: pd.DataFrame) -> pd.DataFrame:
+        if lpdf.empty or rpdf.empty:
+            return pd.DataFrame({c: [] for c in CANDIDATE_SCHEMA.fieldNames()})
+        x = np.vstack(lpdf[vec_col].to_numpy()).astype(np.float64)
+        tmat = np.vstack(rpdf[vec_col].to_numpy()).astype(np.float64)
+        got = _candidates_frame(lpdf["_id"].to_numpy(np.int64), x, rpdf["_id"].to_numpy(np.int64),
+                                rpdf["_label"].to_numpy(np.int32), tmat, k)
+        return pd.DataFrame(dict(zip(CANDIDATE_SCHEMA.fieldNames(), got)))
+
+    return left.groupBy("_tb", "_cb").cogroup(right.groupBy("_tb", "_cb")).applyInPandas(pair, CANDIDATE_SCHEMA)
+
+
 def knn_candidates(test: DataFrame, train: DataFrame, k: int, vec_col: str = "pixels", d: int = IMAGE_SIZE,
                    budget_bytes: int = BROADCAST_BUDGET_BYTES) -> DataFrame:
-    """Per test row and training chunk, the k nearest training rows (ties kept)."""
-    spark = test.sparkSession
-    chunks = _train_chunks(train, vec_col, d, budget_bytes)
-    parts = []
-    for ids, labels, mat in chunks:
-        shared = spark.sparkContext.broadcast((ids, labels, mat))
-
-        def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            tids, tlabels, tmat = shared.value
-            for batch in batches:
-                if batch.num_rows == 0:
-                    continue
-                test_ids = batch.column(0).to_numpy(zero_copy_only=False)
-                x = vectors_to_numpy(batch.column(1), d)
-                out_t, out_i, out_l, out_d = [], [], [], []
-                for r, keep, dist in _nearest_in_chunk(x, tmat, k):
-                    out_t.append(np.full(len(keep), test_ids[r], dtype=np.int64))
-                    out_i.append(tids[keep])
-                    out_l.append(tlabels[keep])
-                    out_d.append(dist)
-                if out_t:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.concatenate(out_t)), pa.array(np.concatenate(out_i)),
-                         pa.array(np.concatenate(out_l).astype(np.int32)), pa.array(np.concatenate(out_d))],
-                        names=CANDIDATE_SCHEMA.fieldNames())
-
-        parts.append(test.select("_id", vec_col).mapInArrow(run, CANDIDATE_SCHEMA))
-    if not parts:
-        return spark.createDataFrame([], CANDIDATE_SCHEMA)
-    result = parts[0]
-    for extra in parts[1:]:
-        result = result.unionByName(extra)
-    return result
+    """Per test row, the k nearest rows of each training block (ties kept).
+
+    A training set within the broadcast budget is broadcast (one block, no shuffle of the
+    test rows); a larger one is cut into budget-sized blocks joined block by block.
+    """
+    n_train = train.count()
+    need = n_train * (d * 8 + 16)
+    if need <= budget_bytes:
+        return _broadcast_candidates(test, train, k, vec_col, d)
+    train_blocks = int(np.ceil(need / budget_bytes))
+    test_blocks = max(1, int(np.ceil(test.count() / TEST_BLOCK_ROWS)))
+    return _block_candidates(test, train, k, vec_col, d, train_blocks, test_blocks)
 
 
 def knn_join(test: DataFrame, train: DataFrame, k: int = 7, vec_col: str = "pixels", d: int = IMAGE_SIZE,

@@ -165,7 +165,7 @@ def pca_reconstruct(clean: DataFrame, model: DataFrame, components: list[int] |
     sub = model.where(F.col("component").isin(comps))
     rebuilt = apply_model_by_group(clean, sub, "label", "component", "loading", "pixels",
                                    IMAGE_SIZE, _rebuild, "pixels", ["image_id", "label"])
-    return rescale_by_group_peak(rebuilt, ["label"])
+    return rescale_by_group_peak(rebuilt, ["label"]).select("image_id", "label", "pixels")
 
 
 def run_pca_reconstruct(spark: SparkSession, folder: str) -> DataFrame:
@@ -195,7 +195,7 @@ def pca_reconstruct_restored(clean: DataFrame, components: list[int] | None = No
 
     rebuilt = apply_model_by_group(clean, both, "label", "component", "loading", "pixels",
                                    d, restore, "pixels", ["image_id", "label"])
-    return rescale_by_group_peak(rebuilt, ["label"])
+    return rescale_by_group_peak(rebuilt, ["label"]).select("image_id", "label", "pixels")
 
 
 def run_pca_reconstruct_restored(spark: SparkSession, folder: str) -> DataFrame:
