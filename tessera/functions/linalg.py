@@ -109,11 +109,32 @@ def gram_by_group(df: DataFrame, vec_col: str, d: int, group_col: str | None = N
                     pa.field("n", pa.int64()),
                 ]))
 
+    # One d x d partial per group per task: fold many input splits into each task so the
+    # number of partials follows the cluster's cores, not the number of input files.
+    tasks = 2 * df.sparkSession.sparkContext.defaultParallelism
+    if src.rdd.getNumPartitions() > tasks:
+        src = src.coalesce(tasks)
     part = src.mapInArrow(partials, out_schema)
-    summed = part.groupBy(gname, "i").agg(
-        F.array(*[F.sum(F.col("row")[j]) for j in range(d)]).alias("row"),
-        F.sum("n").alias("n"))
-    return summed
+    return sum_vectors(part, [gname, "i"], "row", d)
+
+
+def sum_vectors(rows: DataFrame, keys: list[str], vec_col: str, d: int) -> DataFrame:
+    """Element-wise sum of equal-length vectors (and of ``n``) per key.
+
+    Each key is reduced in NumPy inside its own task; keys are spread over the shuffle
+    partitions, and each holds one partial per producing task.
+    """
+    schema = T.StructType([rows.schema[k] for k in keys]
+                          + [T.StructField(vec_col, T.ArrayType(T.DoubleType())), T.StructField("n", T.LongType())])
+
+    def add(pdf: pd.DataFrame) -> pd.DataFrame:
+        total = np.vstack(pdf[vec_col].to_numpy()).sum(axis=0) if len(pdf) else np.zeros(d)
+        out = {k: [pdf[k].iloc[0]] for k in keys}
+        out[vec_col] = [total.tolist()]
+        out["n"] = [int(pdf["n"].sum())]
+        return pd.DataFrame(out)
+
+    return rows.groupBy(*keys).applyInPandas(add, schema)
 
 
 def _arrow_type(dt: T.DataType) -> pa.DataType:

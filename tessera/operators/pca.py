@@ -37,8 +37,10 @@ def fit_by_group(rows: DataFrame, group_col: str | None = "label", vec_col: str
 def group_centres(rows: DataFrame, group_col: str = "label", vec_col: str = "pixels",
                   d: int = IMAGE_SIZE) -> DataFrame:
     """Column means per group: ``(group, component=0, centre)``, one row per group."""
-    return (rows.groupBy(group_col).agg(F.array(*[F.avg(F.col(vec_col)[j]) for j in range(d)]).alias("centre"))
-            .withColumn("component", F.lit(0)))
+    from tessera.operators.prep import position_stats, stats_vectors
+
+    return (stats_vectors(position_stats(rows, [group_col], vec_col), [group_col])
+            .select(group_col, F.col("mean").alias("centre"), F.lit(0).alias("component")))
 
 
 def pca_fit_by_group(clean: DataFrame) -> DataFrame:
@@ -290,9 +292,13 @@ def _sketch_pass(rows: DataFrame, bases: dict, d: int, q: int) -> dict:
                  numpy_to_vectors(mat), pa.array([count] + [0] * (d - 1), pa.int64())],
                 names=["label", "i", "row", "n"])
 
-    summed = (rows.select("label", "pixels").mapInArrow(partials, schema)
-              .groupBy("label", "i")
-              .agg(F.array(*[F.sum(F.col("row")[j]) for j in range(q)]).alias("row"), F.sum("n").alias("n")))
+    from tessera.functions.linalg import sum_vectors
+
+    src = rows.select("label", "pixels")
+    tasks = 2 * rows.sparkSession.sparkContext.defaultParallelism
+    if src.rdd.getNumPartitions() > tasks:
+        src = src.coalesce(tasks)
+    summed = sum_vectors(src.mapInArrow(partials, schema), ["label", "i"], "row", q)
     out: dict = {}
     for r in summed.toLocalIterator():
         slot = out.setdefault(r["label"], [np.zeros((d, q)), 0])

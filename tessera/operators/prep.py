@@ -54,14 +54,29 @@ def run_class_profile(spark: SparkSession, folder: str) -> DataFrame:
     return class_profile(images)
 
 
-def mean_vector_columns(vec_col: str, d: int) -> list:
-    return [F.avg(F.col(vec_col)[j]) for j in range(d)]
+def position_stats(rows: DataFrame, keys: list[str], vec_col: str = "pixels") -> DataFrame:
+    """Per key and position: count, mean and sample standard deviation of the values.
+
+    The vectors are exploded to (key, pos, value) inside the scan stage and aggregated with
+    three built-in aggregates that combine map-side, so each task ships one partial per
+    (key, position) and the code stays small whatever the vector length.
+    """
+    cells = rows.select(*keys, F.posexplode(vec_col).alias("pos", "_v"))
+    return (cells.groupBy(*keys, "pos")
+            .agg(F.count(F.lit(1)).alias("n"), F.avg("_v").alias("mean"), F.stddev_samp("_v").alias("sd")))
+
+
+def stats_vectors(stats: DataFrame, keys: list[str]) -> DataFrame:
+    """Re-assemble per-position statistics into ``n``, ``mean`` and ``sd`` vectors per key (d entries each)."""
+    packed = stats.groupBy(*keys).agg(
+        F.max("n").alias("n"),
+        F.array_sort(F.collect_list(F.struct("pos", "mean", "sd"))).alias("_s"))
+    return packed.select(*keys, "n", F.col("_s.mean").alias("mean"), F.col("_s.sd").alias("sd"))
 
 
 def class_mean_vector(clean: DataFrame, d: int = IMAGE_SIZE) -> DataFrame:
-    """Element-wise mean vector of each label (one aggregate per position, partial map-side)."""
-    return (clean.groupBy("label")
-            .agg(F.count(F.lit(1)).alias("n"), F.array(*mean_vector_columns("pixels", d)).alias("mean")))
+    """Element-wise mean vector of each label."""
+    return stats_vectors(position_stats(clean, ["label"]), ["label"]).select("label", "n", "mean")
 
 
 CLEAN_IMAGES_SQL = """
@@ -117,10 +132,9 @@ def column_stats(clean: DataFrame, vec_col: str = "pixels", d: int = IMAGE_SIZE)
     The result has 2 x d numbers whatever the row count; it is returned to the caller as
     lists to be used as literals in later expressions.
     """
-    row = clean.agg(F.array(*[F.avg(F.col(vec_col)[j]) for j in range(d)]).alias("m"),
-                    F.array(*[F.stddev_samp(F.col(vec_col)[j]) for j in range(d)]).alias("s")).first()
-    means = [float(v) if v is not None else 0.0 for v in (row["m"] or [0.0] * d)]
-    sds = [float(v) if v is not None else None for v in (row["s"] or [None] * d)]
+    stats = {r["pos"]: r for r in position_stats(clean.withColumn("_all", F.lit(0)), ["_all"], vec_col).collect()}
+    means = [float(stats[j]["mean"]) if j in stats and stats[j]["mean"] is not None else 0.0 for j in range(d)]
+    sds = [float(stats[j]["sd"]) if j in stats and stats[j]["sd"] is not None else None for j in range(d)]
     return means, sds
 
 
