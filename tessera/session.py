@@ -44,9 +44,25 @@ def build_session(master: str | None = None, app_name: str = "tessera",
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     ensure_checkpoint_dir(spark, checkpoint_dir)
+    ship_package(spark)
     return spark
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the session's Python workers.
+
+    Functions run on pandas and Arrow batches are pickled by reference to their module, so a
+    worker must be able to import the package. Clusters usually install it on every node or
+    pass it with ``--py-files``; the package folder is also added to the job's files, whose
+    root folder is on every Python worker's import path. Added once per Spark context.
+    """
+    sc = spark.sparkContext
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    if any(path.rstrip("/").endswith(package_dir) for path in sc.listFiles):
+        return
+    sc.addFile(package_dir, recursive=True)
+
+
 def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
     directory = spark.sparkContext.getCheckpointDir()
     if directory:

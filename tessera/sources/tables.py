@@ -10,6 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.session import ship_package
+
 TABLES = (
     "image_lines",
     "image_vectors",
@@ -28,6 +30,7 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str,
                columns: list[str] | tuple[str, ...] | None = None) -> DataFrame:
     """Read table ``name`` from ``folder`` (``<folder>/<name>.parquet``)."""
+    ship_package(spark)
     df = spark.read.parquet(table_path(folder, name))
     if columns:
         df = df.select(*columns)
