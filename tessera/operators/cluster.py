@@ -9,10 +9,12 @@ Lloyd rounds run until no centre moves; then single-row transfer rounds apply th
 exact Hartigan criterion, so a finished run is a local optimum of the within-cluster sum
 of squares.
 
-Linkage trees use the Lance-Williams update on the lot's distance matrix, exactly and in
-sequence, one task per lot (``applyInPandas``): each lot's task holds an n x n matrix for
-its n kernels. The tree, the cut at k clusters and the dendrogram layout are all produced
-from that one task so the distances are computed once per lot and method.
+Linkage trees use the Lance-Williams update on the lot's distances, exactly. A lot of at
+most ``IN_TASK_LOT_ROWS`` kernels is merged in sequence in one task (``applyInPandas``),
+whose n x n matrix is then bounded; the tree, the cut at k clusters and the dendrogram
+layout come from that one task so the distances are computed once per lot and method.
+Larger lots are merged by distributed rounds over their pair table
+(``tessera.operators.agglomerate``), and their cuts found by pointer jumping.
 """
 
 from __future__ import annotations
@@ -25,12 +27,18 @@ from pyspark.sql import types as T
 
 from tessera.functions.cleaning import KERNEL_FEATURES, LINKAGE_METHODS
 from tessera.functions.ranking import head_per_group
+from tessera.operators.agglomerate import check_pair_budget, cut_merge_table, merge_rounds
+from tessera.operators.neighbors import pairwise_distances
 from tessera.operators.prep import load_clean_kernels
 from tessera.session import cut_lineage
 
 # ---------------------------------------------------------------- linkage trees
 
-LARGEST_EXACT_LOT = 12000  # n x n float64 distance matrix of one lot must fit a task
+# Largest lot merged in one task: its n x n float64 distances (and one working copy) stay
+# within about 256 MB. Larger lots take the distributed rounds.
+IN_TASK_LOT_ROWS = 4000
+# Largest lot whose dendrogram layout is drawn; the layout walks the whole tree in one task.
+LARGEST_LAYOUT_LOT = 12000
 
 
 def lance_williams(method: str, a: np.ndarray, b: np.ndarray, c: float,
@@ -173,11 +181,11 @@ def dendrogram(ids: np.ndarray, labels: list, merges: list) -> list[tuple[int, f
     return rows
 
 
-def _lot_arrays(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, list]:
+def _lot_arrays(pdf: pd.DataFrame, limit: int = LARGEST_LAYOUT_LOT) -> tuple[np.ndarray, np.ndarray, list]:
     pdf = pdf.sort_values("sample_id", kind="stable")
-    if len(pdf) > LARGEST_EXACT_LOT:
-        raise ValueError(f"lot {pdf['lot_id'].iloc[0]} has {len(pdf)} kernels, above the exact-tree limit "
-                         f"of {LARGEST_EXACT_LOT}")
+    if len(pdf) > limit:
+        raise ValueError(f"lot {pdf['lot_id'].iloc[0]} has {len(pdf)} kernels, above the one-task limit "
+                         f"of {limit}")
     ids = pdf["sample_id"].to_numpy(dtype=np.int64)
     x = np.vstack(pdf["features"].to_numpy()) if len(pdf) else np.zeros((0, len(KERNEL_FEATURES)))
     return ids, x.astype(np.float64), list(pdf["label"])
@@ -206,13 +214,42 @@ def _lots(kernels: DataFrame) -> DataFrame:
     return kernels.select("lot_id", "sample_id", "label", "features")
 
 
-def hclust(kernels: DataFrame, methods: tuple[str, ...] = ("average",)) -> DataFrame:
+def _large_lots(kernels: DataFrame, in_task_rows: int) -> tuple[DataFrame, DataFrame | None]:
+    """Kernels of lots merged in one task, and ``(lot_id, _n)`` of larger lots (or None)."""
+    sizes = kernels.groupBy("lot_id").agg(F.count(F.lit(1)).alias("_n"))
+    large = sizes.where(F.col("_n") > F.lit(in_task_rows))
+    if large.isEmpty():
+        return kernels, None
+    small = kernels.join(sizes.where(F.col("_n") <= F.lit(in_task_rows)).select("lot_id"), "lot_id", "left_semi")
+    return small, cut_lineage(large)
+
+
+def _rounds_distances(kernels: DataFrame, large: DataFrame) -> tuple[DataFrame, DataFrame]:
+    check_pair_budget(large)
+    rows = kernels.join(large.select("lot_id"), "lot_id", "left_semi")
+    return rows, cut_lineage(pairwise_distances(rows.select(
+        "lot_id", "sample_id", *[F.col("features")[j].alias(f) for j, f in enumerate(KERNEL_FEATURES)])))
+
+
+def hclust(kernels: DataFrame, methods: tuple[str, ...] = ("average",),
+           in_task_rows: int = IN_TASK_LOT_ROWS) -> DataFrame:
     """Merge tables ``(lot_id, method, step, left_id, right_id, height, size)`` per lot."""
+    small, large = _large_lots(kernels, in_task_rows)
+    trees = _hclust_in_task(small, methods)
+    if large is not None:
+        _rows, distances = _rounds_distances(kernels, large)
+        for method in methods:
+            trees = trees.unionByName(merge_rounds(distances, method).withColumn("method", F.lit(method))
+                                      .select(*MERGE_SCHEMA.fieldNames()))
+    return trees
+
+
+def _hclust_in_task(kernels: DataFrame, methods: tuple[str, ...]) -> DataFrame:
     wanted = list(methods)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         lot = int(pdf["lot_id"].iloc[0])
-        ids, x, _labels = _lot_arrays(pdf)
+        ids, x, _labels = _lot_arrays(pdf, LARGEST_LAYOUT_LOT)
         dist = distance_matrix(x)
         out = []
         for method in wanted:
@@ -223,8 +260,21 @@ def hclust(kernels: DataFrame, methods: tuple[str, ...] = ("average",)) -> DataF
     return _lots(kernels).groupBy("lot_id").applyInPandas(run, MERGE_SCHEMA)
 
 
-def hclust_cut(kernels: DataFrame, k: int = 3, methods: tuple[str, ...] = ("average",)) -> DataFrame:
+def hclust_cut(kernels: DataFrame, k: int = 3, methods: tuple[str, ...] = ("average",),
+               in_task_rows: int = IN_TASK_LOT_ROWS) -> DataFrame:
     """``(lot_id, method, sample_id, cluster)`` after cutting each method's tree at k."""
+    small, large = _large_lots(kernels, in_task_rows)
+    cuts = _hclust_cut_in_task(small, k, methods)
+    if large is not None:
+        rows, distances = _rounds_distances(kernels, large)
+        for method in methods:
+            merges = cut_lineage(merge_rounds(distances, method))
+            cuts = cuts.unionByName(cut_merge_table(rows, merges, k).withColumn("method", F.lit(method))
+                                    .select(*CUT_SCHEMA.fieldNames()))
+    return cuts
+
+
+def _hclust_cut_in_task(kernels: DataFrame, k: int, methods: tuple[str, ...]) -> DataFrame:
     wanted = list(methods)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:

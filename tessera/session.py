@@ -121,3 +121,20 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     if base.startswith("file:"):
         base = base[len("file:"):]
     return os.path.join(base, "outputs", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def write_and_read(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as parquet at ``path`` and return the table read back.
+
+    Cuts lineage like a checkpoint, and the plan's size estimate restarts from the files,
+    so loops whose rounds join their own previous output keep small plans and estimates.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this job wrote itself (on whatever file system holds it)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
