@@ -310,15 +310,22 @@ def _sketch_pass(rows: DataFrame, bases: dict, d: int, q: int) -> dict:
 def pca_spectrum_approx(clean: DataFrame, top: int = 10, oversample: int = 30, power: int = 4,
                         seed: int = 1990, d: int = IMAGE_SIZE) -> DataFrame:
     """Leading per-label variances by randomized subspace iteration (power + 1 scans)."""
+    from pyspark import StorageLevel
+
     q = min(d, top + oversample)
-    labels = [r["label"] for r in clean.select("label").distinct().collect()]
-    rng = np.random.RandomState(seed)
-    bases = {lab: np.linalg.qr(rng.standard_normal((d, q)))[0] for lab in sorted(labels)}
-    products = {}
-    for _ in range(power + 1):
-        products = _sketch_pass(clean, bases, d, q)
-        if _ < power:
-            bases = {lab: np.linalg.qr(y)[0] for lab, (y, _n) in products.items()}
+    # Every pass reads the same cleaned rows: keep them (memory, spilling to disk) for the loop.
+    rows = clean.select("label", "pixels").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        labels = [r["label"] for r in rows.select("label").distinct().collect()]
+        rng = np.random.RandomState(seed)
+        bases = {lab: np.linalg.qr(rng.standard_normal((d, q)))[0] for lab in sorted(labels)}
+        products = {}
+        for turn in range(power + 1):
+            products = _sketch_pass(rows, bases, d, q)
+            if turn < power:
+                bases = {lab: np.linalg.qr(y)[0] for lab, (y, _n) in products.items()}
+    finally:
+        rows.unpersist()
     rows = []
     for lab, (y, n) in products.items():
         b = bases[lab].T @ y
