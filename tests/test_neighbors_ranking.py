@@ -1,3 +1,5 @@
+import os
+
 import numpy as np
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -73,3 +75,11 @@ def test_knn_vote_ties_to_smallest_label(spark):
     out = {r["test_id"]: r for r in vote(spark.createDataFrame(rows, "test_id long, train_label int, distance double")).collect()}
     assert out[1]["predicted"] == 3 and out[1]["voters"] == 4
     assert out[2]["predicted"] == 4
+
+
+def test_approximate_knn_agrees_with_exact(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.1")
+    exact = {r.image_id: r.predicted for r in neighbors.run_knn_classify(spark, folder).collect()}
+    approx = {r.image_id: r.predicted for r in neighbors.run_knn_classify_approx(spark, folder).collect()}
+    assert exact and set(approx) == set(exact)
+    assert sum(approx[i] == p for i, p in exact.items()) >= 0.95 * len(exact)
