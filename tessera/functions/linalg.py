@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.session import spread_groups
+
 # Largest model, in bytes of float64 entries, that is broadcast in one piece.
 BROADCAST_BUDGET_BYTES = 256 * 1024 * 1024
 
@@ -204,7 +206,7 @@ def eigen_by_group(gram: DataFrame, d: int, centered: bool = False,
             "n": np.full(m, n, dtype=np.int64),
         })
 
-    out = gram.groupBy(gname).applyInPandas(decompose, schema)
+    out = spread_groups(gram, gname).groupBy(gname).applyInPandas(decompose, schema)
     return out.withColumn("sdev", F.when(F.isnan("sdev"), None).otherwise(F.col("sdev")))
 
 

@@ -30,7 +30,7 @@ from tessera.functions.ranking import head_per_group
 from tessera.operators.agglomerate import check_pair_budget, cut_merge_table, merge_rounds
 from tessera.operators.neighbors import pairwise_distances
 from tessera.operators.prep import load_clean_kernels
-from tessera.session import cut_lineage
+from tessera.session import cut_lineage, spread_groups
 
 # ---------------------------------------------------------------- linkage trees
 
@@ -211,7 +211,8 @@ LAYOUT_SCHEMA = T.StructType([
 
 
 def _lots(kernels: DataFrame) -> DataFrame:
-    return kernels.select("lot_id", "sample_id", "label", "features")
+    """Lot rows spread over the shuffle partitions: a lot's work is quadratic in its rows."""
+    return spread_groups(kernels.select("lot_id", "sample_id", "label", "features"), "lot_id")
 
 
 def _large_lots(kernels: DataFrame, in_task_rows: int) -> tuple[DataFrame, DataFrame | None]:

@@ -138,3 +138,15 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
+def spread_groups(df: DataFrame, *cols: str) -> DataFrame:
+    """Hash-partition ``df`` by ``cols`` over the session's shuffle partitions.
+
+    Used before grouped pandas functions whose cost grows faster than their input bytes
+    (per-lot trees, per-pair solvers, eigen-decompositions): an explicit partition count is
+    not coalesced by adaptive execution, so small but costly groups stay on many tasks. The
+    following ``groupBy`` on the same columns reuses this partitioning without a shuffle.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(parts, *cols)
