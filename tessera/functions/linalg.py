@@ -123,12 +123,27 @@ def gram_by_group(df: DataFrame, vec_col: str, d: int, group_col: str | None = N
 def sum_vectors(rows: DataFrame, keys: list[str], vec_col: str, d: int) -> DataFrame:
     """Element-wise sum of equal-length vectors (and of ``n``) per key.
 
-    One ``sum`` per position, so Spark combines partials map-side and the shuffle carries
-    one partial per key and task.
+    Within ``spark.sql.codegen.maxFields`` this is one ``sum`` per position: Spark combines
+    partials map-side in generated code and the shuffle carries one partial per key and task.
+    Wider vectors would turn whole-stage code generation off, so each key's partials (one per
+    producing task) are added in NumPy in their own group instead.
     """
-    return rows.groupBy(*keys).agg(
-        F.array(*[F.sum(F.col(vec_col)[j]) for j in range(d)]).alias(vec_col),
-        F.sum("n").cast("long").alias("n"))
+    limit = int(rows.sparkSession.conf.get("spark.sql.codegen.maxFields", "100"))
+    if d + len(keys) + 1 <= limit:
+        return rows.groupBy(*keys).agg(
+            F.array(*[F.sum(F.col(vec_col)[j]) for j in range(d)]).alias(vec_col),
+            F.sum("n").cast("long").alias("n"))
+    schema = T.StructType([rows.schema[k] for k in keys]
+                          + [T.StructField(vec_col, T.ArrayType(T.DoubleType())), T.StructField("n", T.LongType())])
+
+    def add(pdf: pd.DataFrame) -> pd.DataFrame:
+        total = np.vstack(pdf[vec_col].to_numpy()).sum(axis=0) if len(pdf) else np.zeros(d)
+        out = {k: [pdf[k].iloc[0]] for k in keys}
+        out[vec_col] = [total.tolist()]
+        out["n"] = [int(pdf["n"].sum())]
+        return pd.DataFrame(out)
+
+    return rows.groupBy(*keys).applyInPandas(add, schema)
 
 
 def _arrow_type(dt: T.DataType) -> pa.DataType:
