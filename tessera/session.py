@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -52,15 +53,22 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the session's Python workers.
 
     Functions run on pandas and Arrow batches are pickled by reference to their module, so a
-    worker must be able to import the package. Clusters usually install it on every node or
-    pass it with ``--py-files``; the package folder is also added to the job's files, whose
-    root folder is on every Python worker's import path. Added once per Spark context.
+    worker must be able to import the package. It is sent as an archive, as ``--py-files``
+    would send it, once for each Spark context.
     """
     sc = spark.sparkContext
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    if any(path.rstrip("/").endswith(package_dir) for path in sc.listFiles):
+    archive = f"{os.path.basename(package_dir)}.zip"
+    if any(path.endswith(f"/{archive}") for path in sc.listFiles):
         return
-    sc.addFile(package_dir, recursive=True)
+    target = os.path.join(tempfile.mkdtemp(prefix="tessera-package-"), archive)
+    with zipfile.ZipFile(target, "w") as out:
+        for folder, _, names in os.walk(package_dir):
+            for name in names:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    out.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
+    sc.addPyFile(target)
 
 
 def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
@@ -118,9 +126,7 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     base = ensure_checkpoint_dir(spark)
     if base is None:
         raise ValueError("no spark.checkpoint.dir is configured; pass an output folder")
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    return os.path.join(base, "outputs", f"{name}-{uuid.uuid4().hex[:12]}")
+    return f"{base.rstrip('/')}/outputs/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def write_and_read(df: DataFrame, path: str) -> DataFrame:
