@@ -136,10 +136,11 @@ def close_fingerprints(prints: DataFrame, radius: int) -> DataFrame:
 
     Crowded variants give links that connect their members rather than all pairs.
     """
+    spread = shuffle_partitions(prints.sparkSession)
     masks = F.array(*[F.struct(F.lit(keep).alias("keep"), F.lit(flip).alias("flip")) for keep, flip in variant_masks(radius)])
-    variants = prints.select("fingerprint").distinct().select("fingerprint", F.explode(masks).alias("mask")).select(
+    variants = prints.select("fingerprint").distinct().repartition(spread).select("fingerprint", F.explode(masks).alias("mask")).select(
         F.col("fingerprint").bitwiseAND(F.col("mask.keep")).bitwiseXOR(F.col("mask.flip")).alias("variant"), "fingerprint")
-    return (variants.repartition(shuffle_partitions(prints.sparkSession), "variant").sortWithinPartitions("variant")
+    return (variants.repartition(spread, "variant").sortWithinPartitions("variant")
             .mapInArrow(_verifier(radius), "a long, b long").distinct())
 
 
