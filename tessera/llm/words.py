@@ -19,6 +19,8 @@ UNBASE = pow(BASE, -1, 1 << 64)
 
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: White space and every other ASCII character that is neither a letter nor a digit.
+IS_SIGN = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 BYTE_CODES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -92,12 +94,12 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Words:
-    """The words of the texts that ``offsets`` marks off in ``data``."""
+def find_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False, breaks: np.ndarray = IS_SPACE) -> Words:
+    """The words, between bytes in ``breaks``, of the texts that ``offsets`` marks off in ``data``."""
     if lower:
         data = LOWER[data]
     inside = np.zeros(len(data) + 2, dtype=bool)
-    np.logical_not(IS_SPACE[data], out=inside[1:-1])
+    np.logical_not(breaks[data], out=inside[1:-1])
     begins = inside[1:-1] & ~inside[:-2]
     stops = inside[1:-1] & ~inside[2:]
     edges = offsets[(offsets > 0) & (offsets < len(data))]
@@ -107,7 +109,8 @@ def find_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Wo
     return Words(data, starts, np.flatnonzero(stops) + 1, np.searchsorted(starts, offsets))
 
 
-def word_chunks(texts: pa.Array | pa.ChunkedArray, lower: bool = False) -> Iterator[tuple[int, Words]]:
+def word_chunks(texts: pa.Array | pa.ChunkedArray, lower: bool = False,
+                breaks: np.ndarray = IS_SPACE) -> Iterator[tuple[int, Words]]:
     """Whole texts in runs of about a megabyte: the index of the first text and their words.
 
     Temporary arrays so stay small; a longer text is a run of its own.
@@ -119,7 +122,7 @@ def word_chunks(texts: pa.Array | pa.ChunkedArray, lower: bool = False) -> Itera
         while at < len(part):
             stop = max(at + 1, int(np.searchsorted(offsets, offsets[at] + CHUNK_BYTES, side="right")) - 1)
             piece = offsets[at : stop + 1]
-            yield row + at, find_words(data[piece[0] : piece[-1]], piece - piece[0], lower)
+            yield row + at, find_words(data[piece[0] : piece[-1]], piece - piece[0], lower, breaks)
             at = stop
         row += len(part)
 
