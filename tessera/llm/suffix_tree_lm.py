@@ -72,17 +72,24 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[heads], np.add.reduceat(counts[order], heads) if len(heads) else counts[:0]
 
 
+def _added(held: list[tuple[np.ndarray, np.ndarray]], more: tuple[np.ndarray, np.ndarray]) -> None:
+    """Append counts, adding up what is held whenever that has doubled."""
+    held.append(more)
+    if sum(len(keys) for keys, _ in held[1:]) > max(len(held[0][0]), 1 << 19):
+        held[:] = [_summed(*(np.concatenate(x) for x in zip(*held)))]
+
+
 def count_corpus(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of words (``kind`` 0) and of byte sequences of a context and its next byte (``kind`` 1)."""
     for batch in batches:
         parts: tuple[list, list] = ([], [])
         for _, words in word_chunks(batch["text"], lower=True):
-            parts[0].append(np.unique(np.concatenate([words.hashes(), np.full(len(words.first) - 1, END_WORD)]), return_counts=True))
+            _added(parts[0], np.unique(np.concatenate([words.hashes(), np.full(len(words.first) - 1, END_WORD)]), return_counts=True))
             data, first, last = spelled(words)
             codes = np.zeros(len(data), np.uint64)
             for back in range(DEPTH + 1):
                 codes[DEPTH:] |= data[DEPTH - back : len(data) - back].astype(np.uint64) << np.uint64(8 * back)
-            parts[1].append(np.unique(codes[_scored(len(data), first, last)], return_counts=True))
+            _added(parts[1], np.unique(codes[_scored(len(data), first, last)], return_counts=True))
         for kind, part in enumerate(parts):
             if part:
                 keys, counts = _summed(*(np.concatenate(x) for x in zip(*part)))
