@@ -105,18 +105,23 @@ def cut_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return out.reshape(-1, WINDOW), first
 
 
-def fit_language_network(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", sample: int = SAMPLE) -> Network:
+def fit_language_network(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
+                         sample: int = SAMPLE) -> Network:
     """Train on one window from each of at most ``sample`` texts of every language.
 
-    Texts and windows are picked by a hash of the text. Rows without a label, a text or a letter
+    Texts are picked by a hash of their id, from about twice as many as are needed, so that few
+    rows of a common language meet in one task. Rows without a label, a text or a letter
     are left out; without any row left the network knows no language.
     """
     text = F.col(text_col)
     start = F.pmod(F.xxhash64(text, F.lit(1)), F.greatest(F.length(text) - WINDOW, F.lit(1))) + 1
-    excerpts = labelled.where(F.col(lang_col).isNotNull() & text.rlike(r"\p{L}")).select(
-        F.col(lang_col).alias("lang"), text.substr(start.cast("int"), F.lit(WINDOW)).alias("excerpt"), F.xxhash64(text).alias("pick"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("pick"))
-    rows = excerpts.withColumn("rank", rank).where(F.col("rank") <= sample).select("lang", "excerpt").toArrow()
+    usable = labelled.where(F.col(lang_col).isNotNull() & text.rlike(r"\p{L}"))
+    sizes = usable.groupBy(F.col(lang_col).alias("lang")).agg(F.count("*").alias("texts"))
+    excerpts = usable.select(F.col(lang_col).alias("lang"), text.substr(start.cast("int"), F.lit(WINDOW)).alias("excerpt"),
+                             F.shiftrightunsigned(F.xxhash64(id_col), 1).alias("pick"))
+    some = excerpts.join(sizes, "lang").where(F.col("pick") * F.col("texts").cast("double") <= 2.0 * (sample + 50) * 2**63)
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("pick", "excerpt"))
+    rows = some.withColumn("rank", rank).where(F.col("rank") <= sample).select("lang", "excerpt").toArrow()
     names = rows["lang"].to_pylist()
     languages = sorted(set(names))
     windows, first = cut_windows(rows["excerpt"].combine_chunks())
