@@ -27,30 +27,23 @@ STEPS = 4
 BROADCAST_GROUPS = 200_000
 
 
-def repeated_words(words: Column) -> Column:
-    """Words that lie in a run of three words found twice or more, the first included."""
-    runs = F.slice(F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2))),
-                   1, F.greatest(F.size(words) - 2, F.lit(0)))
-    return F.aggregate(
-        _gaps(_places_of_repeats(runs)), F.lit(0).cast("long"), lambda total, gap: total + gap)
+def _count_repeated_words(texts: DataFrame) -> DataFrame:
+    """Add ``n_repeat_words``: the ``_words`` in a run of three found twice or more, the first included.
 
-
-def _places_of_repeats(runs: Column) -> Column:
-    placed = F.array_sort(F.transform(runs, lambda run, i: F.struct(run.alias("run"), i.alias("at"))))
-    return F.when(F.size(F.array_distinct(runs)) == F.size(runs), F.array().cast("array<int>")).otherwise(_twins(placed))
-
-
-def _twins(placed: Column) -> Column:
-    """Places of the runs that equal a neighbour in sorted order."""
-    pairs = F.zip_with(placed, F.slice(F.concat(placed, F.array(F.lit(None))), 2, F.size(placed)),
+    Each step is a column of its own, which Spark computes once; texts without a repeat skip the sorting.
+    """
+    runs = F.slice(F.transform("_words", lambda w, i: F.xxhash64(w, F.get("_words", i + 1), F.get("_words", i + 2))),
+                   1, F.greatest(F.size("_words") - 2, F.lit(0)))
+    placed = F.sort_array(F.transform("_runs", lambda run, i: F.struct(run.alias("run"), i.alias("at"))))
+    twins = F.zip_with("_placed", F.slice("_placed", 2, F.greatest(F.size("_placed") - 1, F.lit(0))),
                        lambda one, other: F.when(one["run"] == other["run"], F.array(one["at"], other["at"])))
-    return F.array_sort(F.array_distinct(F.flatten(F.filter(pairs, lambda pair: pair.isNotNull()))))
-
-
-def _gaps(places: Column) -> Column:
-    """How many words each run of three adds to those of the runs before it."""
-    following = F.slice(F.concat(places, F.array(F.lit(None).cast("int"))), 2, F.size(places))
-    return F.zip_with(places, following, lambda at, after: F.coalesce(F.least(after - at, F.lit(3)), F.lit(3)))
+    following = F.slice("_places", 2, F.greatest(F.size("_places") - 1, F.lit(0)))
+    added = F.zip_with("_places", following, lambda at, after: F.coalesce(F.least(after - at, F.lit(3)), F.lit(3)))
+    return (texts.withColumn("_runs", runs)
+            .withColumn("_placed", F.when(F.size(F.array_distinct("_runs")) < F.size("_runs"), placed))
+            .withColumn("_places", F.sort_array(F.array_distinct(F.flatten(F.filter(twins, lambda pair: pair.isNotNull())))))
+            .withColumn("n_repeat_words", F.coalesce(F.aggregate(added, F.lit(0).cast("long"), lambda total, n: total + n), F.lit(0)))
+            .drop("_runs", "_placed", "_places"))
 
 
 def add_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -62,13 +55,12 @@ def add_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
     text = F.coalesce(F.col(text_col), F.lit(""))
     words = F.array_remove(F.split(text, SPACES), "")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    counted = docs.withColumns({"_words": words, "_lines": lines}).withColumns({
+    counted = _count_repeated_words(docs.withColumns({"_words": words, "_lines": lines})).withColumns({
         "n_words": F.size("_words").cast("long"),
         "word_chars": F.length(F.array_join("_words", "")).cast("long"),
         "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
         "n_lines": F.size("_lines").cast("long"),
-        "n_repeat_words": repeated_words(F.col("_words")),
     }).drop("_words", "_lines")
     return counted.withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
 
