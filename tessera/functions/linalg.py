@@ -114,9 +114,7 @@ def gram_by_group(df: DataFrame, vec_col: str, d: int, group_col: str | None = N
     # One d x d partial per group per task: fold many input splits into each task so the
     # number of partials follows the cluster's cores, not the number of input files.
     tasks = 2 * df.sparkSession.sparkContext.defaultParallelism
-    if src.rdd.getNumPartitions() > tasks:
-        src = src.coalesce(tasks)
-    part = src.mapInArrow(partials, out_schema)
+    part = src.coalesce(tasks).mapInArrow(partials, out_schema)
     return sum_vectors(part, [gname, "i"], "row", d)
 
 

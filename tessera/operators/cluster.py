@@ -352,16 +352,49 @@ def _centres_from(assigned: DataFrame, d: int) -> DataFrame:
                  F.count(F.lit(1)).alias("n")))
 
 
+def transfer_rows(lot: pd.DataFrame, k: int, passes: int) -> pd.DataFrame:
+    """Move single rows of one lot to the cluster that lowers the sum of squares most.
+
+    A pass visits every row once and updates the two means after each move; it ends when a pass
+    moves nothing, which is a local optimum under single moves. A lot's seven numbers a row are
+    held in one task, which takes time in proportion to its rows for each pass.
+    """
+    lot = lot.sort_values("sample_id")
+    rows, cluster = np.stack(lot["features"].to_numpy()), lot["cluster"].to_numpy() - 1
+    sizes = np.bincount(cluster, minlength=k).astype(float)
+    sums = np.stack([rows[cluster == c].sum(axis=0) for c in range(k)])
+    for _ in range(passes):
+        moved = False
+        for i, row in enumerate(rows):
+            own = cluster[i]
+            if sizes[own] < 2:
+                continue
+            far = ((row - sums / np.maximum(sizes, 1)[:, None]) ** 2).sum(axis=1)
+            cost = far * sizes / (sizes + 1)
+            cost[own] = far[own] * sizes[own] / (sizes[own] - 1)
+            to = int(cost.argmin())
+            if cost[own] - cost[to] > 1e-12:
+                sums[own] -= row
+                sums[to] += row
+                sizes[own] -= 1
+                sizes[to] += 1
+                cluster[i], moved = to, True
+        if not moved:
+            break
+    return lot[["lot_id", "sample_id"]].assign(cluster=(cluster + 1).astype("int32"))
+
+
 def kmeans_by_lot(points: DataFrame, k: int = 3, max_iter: int = 20, seed: int = 1990) -> DataFrame:
     """``(lot_id, sample_id, cluster)`` for every row, clusters renumbered 1..k by smallest id."""
     d = len(KERNEL_FEATURES)
-    pts = points.select("lot_id", "sample_id", "features")
+    pts = cut_lineage(points.select("lot_id", "sample_id", "features"))
     centres = initial_centres(pts, k, seed).withColumn("n", F.lit(1).cast("long"))
     centres = cut_lineage(centres)
     assigned = None
     rounds = 0
     # Lloyd rounds: nearest centre, then means; an emptied cluster keeps its old centre.
-    while rounds < max_iter:
+    # Half of the rounds are left for transfers of single rows.
+    while rounds < max(1, max_iter // 2):
         rounds += 1
         cur = _centre_lists(centres)
         nearest = F.array_min(F.transform("_cs", lambda c: F.struct(_sq_dist(F.col("features"), c["centre"]).alias("d"),
@@ -378,35 +411,10 @@ def kmeans_by_lot(points: DataFrame, k: int = 3, max_iter: int = 20, seed: int =
         centres = new.drop("_old")
         if changed == 0:
             break
-    assignment = cut_lineage(assigned.select("lot_id", "sample_id", "features", "cluster"))
-    # Hartigan rounds: per lot, move the one row whose transfer lowers the sum of squares most.
-    while rounds < max_iter:
-        rounds += 1
-        stats = _centres_from(assignment, d)
-        cur = _centre_lists(stats)
-        cost = F.transform("_cs", lambda c: F.struct(
-            F.when(c["cluster"] == F.col("cluster"),
-                   F.lit(float("inf"))).otherwise(
-                c["n"] / (c["n"] + 1) * _sq_dist(F.col("features"), c["centre"])).alias("add"),
-            c["cluster"].alias("cl")))
-        own = F.filter("_cs", lambda c: c["cluster"] == F.col("cluster"))[0]
-        scored = (assignment.join(cur, "lot_id")
-                  .withColumn("_best", F.array_min(cost))
-                  .withColumn("_remove", F.when(own["n"] > 1, own["n"] / (own["n"] - 1)
-                                                * _sq_dist(F.col("features"), own["centre"])))
-                  .withColumn("_gain", F.col("_remove") - F.col("_best.add")))
-        moves = (scored.where(F.col("_gain") > F.lit(1e-12))
-                 .groupBy("lot_id")
-                 .agg(F.max_by(F.struct("sample_id", F.col("_best.cl").alias("to")),
-                               F.struct("_gain", F.col("sample_id") * -1)).alias("mv"))
-                 .select("lot_id", F.col("mv.sample_id").alias("sample_id"), F.col("mv.to").alias("to")))
-        moves = cut_lineage(moves)
-        if moves.count() == 0:
-            break
-        assignment = cut_lineage(
-            assignment.join(moves, ["lot_id", "sample_id"], "left")
-            .select("lot_id", "sample_id", "features",
-                    F.coalesce(F.col("to"), F.col("cluster")).alias("cluster")))
+    passes = max_iter - rounds
+    schema = "lot_id long, sample_id long, cluster int"
+    assignment = cut_lineage(spread_groups(assigned.select("lot_id", "sample_id", "features", "cluster"), "lot_id")
+                             .groupBy("lot_id").applyInPandas(lambda lot: transfer_rows(lot, k, passes), schema))
     first = assignment.groupBy("lot_id", "cluster").agg(F.min("sample_id").alias("_first"))
     order = Window.partitionBy("lot_id").orderBy("_first")
     numbered = first.withColumn("_num", F.row_number().over(order).cast("int"))

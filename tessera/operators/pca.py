@@ -98,7 +98,7 @@ def run_cumulative_variance(spark: SparkSession, folder: str) -> DataFrame:
 def components_for_variance(model: DataFrame, threshold: float = 0.95, group_col: str = "label") -> DataFrame:
     """Fewest components whose cumulative share reaches ``threshold``, with that share."""
     shares = cumulative_variance(model, group_col)
-    first = (shares.where(F.col("share") >= F.lit(threshold) - F.lit(1e-12))
+    first = (shares.where(F.col("share") >= threshold)
              .groupBy(group_col)
              .agg(F.min_by(F.struct("component", "share"), "component").alias("best")))
     return first.select(group_col, F.col("best.component").alias("components"),
@@ -152,10 +152,13 @@ def _rebuild(_key, x: np.ndarray, basis: np.ndarray) -> np.ndarray:
 
 
 def rescale_by_group_peak(rows: DataFrame, group_cols: list[str], vec_col: str = "pixels") -> DataFrame:
-    """Divide each vector by its group's largest absolute value (unchanged when that is 0)."""
+    """Divide each vector by its group's largest absolute value (unchanged when that is 0).
+
+    The peaks, one number a group, are broadcast, so the vectors stay where they are.
+    """
     peak = rows.groupBy(*group_cols).agg(
         F.max(F.array_max(F.transform(vec_col, lambda v: F.abs(v)))).alias("_peak"))
-    return (rows.join(peak, group_cols)
+    return (rows.join(F.broadcast(peak), group_cols)
             .withColumn(vec_col, F.when((F.col("_peak") == 0) | F.col("_peak").isNull(), F.col(vec_col))
                         .otherwise(F.transform(vec_col, lambda v: v / F.col("_peak"))))
             .drop("_peak"))
@@ -296,9 +299,7 @@ def _sketch_pass(rows: DataFrame, bases: dict, d: int, q: int) -> dict:
 
     src = rows.select("label", "pixels")
     tasks = 2 * rows.sparkSession.sparkContext.defaultParallelism
-    if src.rdd.getNumPartitions() > tasks:
-        src = src.coalesce(tasks)
-    summed = sum_vectors(src.mapInArrow(partials, schema), ["label", "i"], "row", q)
+    summed = sum_vectors(src.coalesce(tasks).mapInArrow(partials, schema), ["label", "i"], "row", q)
     out: dict = {}
     for r in summed.toLocalIterator():
         slot = out.setdefault(r["label"], [np.zeros((d, q)), 0])

@@ -105,10 +105,11 @@ def max_abs_rescale(clean: DataFrame, group_col: str = "label", vec_col: str = "
     """Divide every vector of a group by that group's one largest absolute value.
 
     Not a per-column scaling. A group whose largest magnitude is 0 is left unchanged.
+    The peaks, one number a group, are broadcast, so the vectors stay where they are.
     """
     peak = (clean.groupBy(group_col)
             .agg(F.max(F.array_max(F.transform(vec_col, lambda x: F.abs(x)))).alias("_peak")))
-    return (clean.join(peak, group_col)
+    return (clean.join(F.broadcast(peak), group_col)
             .withColumn(vec_col, F.when(F.col("_peak") == 0, F.col(vec_col))
                         .otherwise(F.transform(vec_col, lambda x: x / F.col("_peak"))))
             .drop("_peak"))

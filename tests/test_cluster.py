@@ -1,4 +1,5 @@
 import itertools
+import os
 
 import numpy as np
 import pytest
@@ -129,3 +130,17 @@ def test_compare_linkages_on_blobs(spark):
     assert len(res) == 2 * len(LINKAGE_METHODS)
     best = {r["method"]: r["accuracy"] for r in res if r["lot_id"] == 1}
     assert best["average"] == 1.0 and best["ward.D2"] == 1.0
+
+
+def test_kmeans_is_a_local_optimum_in_every_lot(spark, data_dir):
+    kernels = cluster.load_clean_kernels(spark, os.path.join(data_dir, "sf0.1"))
+    found = cluster.kmeans_by_lot(kernels).join(kernels.select("lot_id", "sample_id", "features"), ["lot_id", "sample_id"]).toPandas()
+    for lot, rows in found.groupby("lot_id"):
+        x, own = np.stack(rows["features"]), rows["cluster"].to_numpy() - 1
+        size = np.bincount(own, minlength=3)
+        centres = np.stack([x[own == c].mean(axis=0) for c in range(size.size) if size[c]])
+        far = ((x[:, None] - centres) ** 2).sum(axis=2)
+        away = far[np.arange(len(x)), own] * size[own] / np.maximum(size[own] - 1, 1)
+        gain = away[:, None] - far * size / (size + 1)
+        gain[np.arange(len(x)), own] = 0
+        assert gain[size[own] > 1].max() <= 1e-9, lot
