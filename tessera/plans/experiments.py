@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -175,13 +175,21 @@ def validate_jobs(jobs: DataFrame) -> tuple[DataFrame, DataFrame]:
               .when((reducer == "none") & n.isNotNull(), F.lit("n_comp given for raw features"))
               .when((reducer != "none") & n.isNull(), F.lit("missing n_comp"))
               .when((reducer != "none") & ((n < 1) | (n > IMAGE_SIZE)), F.lit("n_comp out of range"))
-              .when(F.col("num_train").isNull() | F.col("num_test").isNull() | (F.col("num_train") < 1)
-                    | (F.col("num_test") < 1), F.lit("bad split size")))
+              .when(F.col("num_train").isNull() | F.col("num_test").isNull()
+                    | (F.least("num_train", "num_test") < F.when(reducer == "ica", 0).otherwise(1)), F.lit("bad split size")))
     marked = jobs.withColumn("reducer", reducer).withColumn("reason", reason)
     return (marked.where(F.col("reason").isNull()).drop("reason"),
             marked.where(F.col("reason").isNotNull()).select("job_id", "reason"))
 
 
+def split_sizes(job: Row) -> tuple[int, int, int]:
+    """Training rows, test rows and seed of a job; zero sizes of an ICA job stand for its preset."""
+    train, test = int(job["num_train"]), int(job["num_test"])
+    if job["reducer"] == "ica":
+        train, test = train or ica_ops.PRESET_TRAIN, test or ica_ops.PRESET_TEST
+    return train, test, int(job["seed"])
+
+
 def classification_study(spark: SparkSession, clean: DataFrame, jobs: DataFrame, out_dir: str) -> DataFrame:
     """Run every valid job; write rejected jobs and the result table under ``out_dir``.
 
@@ -196,7 +204,7 @@ def classification_study(spark: SparkSession, clean: DataFrame, jobs: DataFrame,
     bases: dict[tuple, DataFrame] = {}
     parts = []
     for job in job_rows:
-        key = (int(job["num_train"]), int(job["num_test"]), int(job["seed"]))
+        key = split_sizes(job)
         if key not in splits:
             splits[key] = prepared_split(clean, *key)
         split = splits[key]
@@ -211,7 +219,7 @@ def classification_study(spark: SparkSession, clean: DataFrame, jobs: DataFrame,
         else:
             if key not in bases:
                 top = max(int(r["n_comp"]) for r in job_rows
-                          if r["reducer"] == "ica" and (int(r["num_train"]), int(r["num_test"]), int(r["seed"])) == key)
+                          if r["reducer"] == "ica" and split_sizes(r) == key)
                 bases[key] = ica_ops.ica_whiten(split, top)
             feats, _ = ica_features(split, int(k), key[2], bases[key])
             res = compare_on(cut_lineage(feats), "features", int(k))
