@@ -109,7 +109,8 @@ def fit_language_network(labelled: DataFrame, id_col: str = "doc_id", text_col:
                          sample: int = SAMPLE) -> Network:
     """Train on one window from each of at most ``sample`` texts of every language.
 
-    Texts are picked by a hash of their id, from about twice as many as are needed, so that few
+    The count of texts, one row a language, is sent to every task. Texts are picked by a hash of
+    their id, from about twice as many as are needed, so that few
     rows of a common language meet in one task. Rows without a label, a text or a letter
     are left out; without any row left the network knows no language.
     """
@@ -119,7 +120,7 @@ def fit_language_network(labelled: DataFrame, id_col: str = "doc_id", text_col:
     sizes = usable.groupBy(F.col(lang_col).alias("lang")).agg(F.count("*").alias("texts"))
     excerpts = usable.select(F.col(lang_col).alias("lang"), text.substr(start.cast("int"), F.lit(WINDOW)).alias("excerpt"),
                              F.shiftrightunsigned(F.xxhash64(id_col), 1).alias("pick"))
-    some = excerpts.join(sizes, "lang").where(F.col("pick") * F.col("texts").cast("double") <= 2.0 * (sample + 50) * 2**63)
+    some = excerpts.join(F.broadcast(sizes), "lang").where(F.col("pick") * F.col("texts").cast("double") <= 2.0 * (sample + 50) * 2**63)
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("pick", "excerpt"))
     rows = some.withColumn("rank", rank).where(F.col("rank") <= sample).select("lang", "excerpt").toArrow()
     names = rows["lang"].to_pylist()
