@@ -1,8 +1,8 @@
 """Search of a training corpus for benchmark items, edited copies included.
 
-Every few-word sequence of the items is counted over all texts. The rarer half of an item's
-sequences become its seeds, which keeps everyday phrases out however often the item itself
-has leaked. Where a text holds a seed, the passage around it is aligned with the item by the
+Every few-word sequence of an item is a seed unless it is an everyday phrase: one that many texts
+hold which have little else of the item. Copies of the item do not count against its sequences,
+however many there are and whatever edits they carry. Where a text holds a seed, the passage around it is aligned with the item by the
 Smith-Waterman recurrence over words, so substitutions, insertions and omissions cost a little
 instead of hiding the copy.
 """
@@ -22,6 +22,10 @@ from tessera.llm.words import IS_SIGN, window_hashes, word_chunks
 
 #: Items are searched in blocks of about so many words, so what a task holds is bounded.
 BLOCK_WORDS = 2_000_000
+#: A text with less than this share of an item's sequences holds them by chance.
+CHANCE_SHARE = 0.2
+#: Sequences that more than this share of the texts hold by chance are everyday phrases.
+EVERYDAY_SHARE = 1e-3
 #: Word pairs compared at once.
 ALIGN_CELLS = 1 << 20
 
@@ -67,34 +71,48 @@ def _found(grams: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return maybe[grams[np.minimum(np.searchsorted(grams, hashes[maybe]), len(grams) - 1)] == hashes[maybe]]
 
 
-def _frequency_counter(grams: np.ndarray, size: int):
-    """Counts, for every item sequence, the texts that hold it."""
+def _seeds_at(seeds: Seeds, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The seeds with each of the ``hashes``, one hash after the other, and how many each has."""
+    begin, end = (np.searchsorted(seeds.grams, hashes, side=side) for side in ("left", "right"))
+    copies = end - begin
+    return np.repeat(begin, copies) + np.arange(copies.sum()) - np.repeat(np.cumsum(copies) - copies, copies), copies
+
+
+def _chance_counter(seeds: Seeds, size: int):
+    """Counts, for every item sequence, the texts that hold it by chance; ``seed`` -1 has the number of all texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts_with = np.zeros(len(grams), np.int64)
+        grams, sizes = np.unique(seeds.grams), np.bincount(seeds.items)
+        by_chance, texts = np.zeros(len(seeds.grams), np.int64), 0
         for batch in batches:
+            texts += len(batch)
             for _, words in word_chunks(batch["text"], lower=True, breaks=IS_SIGN):
                 starts = words.window_starts(size)
                 hashes = window_hashes(words.hashes(), starts, size)
                 at = _found(grams, hashes)
-                texts = np.searchsorted(words.first, starts[at], side="right") - 1
-                pairs = np.unique(np.stack([texts, np.searchsorted(grams, hashes[at])]), axis=1)
-                texts_with += np.bincount(pairs[1], minlength=len(grams))
-        seen = np.flatnonzero(texts_with)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(texts_with[seen])], ["gram", "texts"])
+                if not len(at):
+                    continue
+                owners = np.searchsorted(words.first, starts[at], side="right") - 1
+                owners, held = np.unique(np.stack([owners, np.searchsorted(grams, hashes[at])]), axis=1)
+                seed, copies = _seeds_at(seeds, grams[held])
+                pair = np.repeat(owners, copies) * len(sizes) + seeds.items[seed]
+                _, which, together = np.unique(pair, return_inverse=True, return_counts=True)
+                by_chance += np.bincount(seed[together[which] < CHANCE_SHARE * sizes[seeds.items[seed]]], minlength=len(by_chance))
+        seen = np.flatnonzero(by_chance)
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(seen, -1)), pa.array(np.append(by_chance[seen], texts))], ["seed", "texts"])
 
     return count
 
 
-def rare_seeds(seeds: Seeds, texts_with: np.ndarray) -> Seeds:
-    """The rarer half of each item's sequences; ties with the last one stay."""
+def telling_seeds(seeds: Seeds, by_chance: np.ndarray, texts: int) -> Seeds:
+    """The sequences that are no everyday phrases, and at least the rarer half of each item's; ties with the last one stay."""
     if not len(seeds.grams):
         return seeds
-    order = np.lexsort([texts_with, seeds.items])
-    items, counts = seeds.items[order], texts_with[order]
+    order = np.lexsort([by_chance, seeds.items])
+    items, counts = seeds.items[order], by_chance[order]
     heads = np.flatnonzero(np.concatenate([[True], items[1:] != items[:-1]]))
     sizes = np.diff(np.append(heads, len(items)))
     limit = np.repeat(counts[heads + (sizes - 1) // 2], sizes)
-    kept = np.sort(order[counts <= limit])
+    kept = np.sort(order[counts <= np.maximum(limit, EVERYDAY_SHARE * texts)])
     return Seeds(*(x[kept] for x in seeds))
 
 
@@ -144,11 +162,9 @@ def _searcher(items: Items, seeds: Seeds, size: int, share: float, least: int):
                 own, starts = words.hashes(), words.window_starts(size)
                 hashes = window_hashes(own, starts, size)
                 at = _found(grams, hashes)
-                begin, end = (np.searchsorted(seeds.grams, hashes[at], side=side) for side in ("left", "right"))
-                copies = end - begin
-                if not copies.sum():
+                seed, copies = _seeds_at(seeds, hashes[at])
+                if not len(seed):
                     continue
-                seed = np.repeat(begin, copies) + np.arange(copies.sum()) - np.repeat(np.cumsum(copies) - copies, copies)
                 which, where = seeds.items[seed], np.repeat(starts[at], copies)
                 text = np.searchsorted(words.first, where, side="right") - 1
                 length = items.first[which + 1] - items.first[which]
@@ -190,13 +206,12 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
     found = None
     for block in range(blocks):
         own, seeds = read_items(items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).toArrow(), seed_words)
-        grams = np.unique(seeds.grams)
-        counts = np.zeros(len(grams), np.int64)
-        counted = texts.select("text").mapInArrow(_frequency_counter(grams, seed_words), "gram long, texts long")
-        for gram, n in counted.groupBy("gram").agg(F.sum("texts")).toArrow().to_pandas().itertuples(index=False):
-            counts[gram] = n
-        rare = rare_seeds(seeds, counts[np.searchsorted(grams, seeds.grams)])
-        part = texts.mapInArrow(_searcher(own, rare, seed_words, share, least), schema)
+        by_chance = np.zeros(len(seeds.grams) + 1, np.int64)
+        counted = texts.select("text").mapInArrow(_chance_counter(seeds, seed_words), "seed long, texts long")
+        for seed, n in counted.groupBy("seed").agg(F.sum("texts")).toArrow().to_pandas().itertuples(index=False):
+            by_chance[seed] = n
+        telling = telling_seeds(seeds, by_chance[:-1], by_chance[-1])
+        part = texts.mapInArrow(_searcher(own, telling, seed_words, share, least), schema)
         found = part if found is None else found.unionByName(part)
     return found.withColumnsRenamed({"id": id_col, "item": item_col})
 

@@ -49,6 +49,20 @@ def test_exact_and_edited_copies_are_found_and_clean_texts_are_not(spark, monkey
     assert all(r.score == 1 for r in found if r.doc_id % 10 == 0 and r.doc_id < 120)
 
 
+@pytest.mark.parametrize("verbatim", [0, 30])
+def test_copies_with_up_to_a_quarter_of_their_words_replaced_are_found(spark, verbatim):
+    items, docs, expected = [], [], set()
+    for k, (size, places) in enumerate([(20, (3, 9, 15)), (40, range(3, 40, 6)), (40, (2, 3, 4, 14, 15, 16, 26, 27, 28, 38))]):
+        words = prose(300 + k, size, 4000).split()
+        items.append((k, " ".join(words)))
+        docs += [(100 * k + n, items[k][1]) for n in range(1, verbatim + 1)]
+        docs.append((100 * k, prose(k, 100) + " " + " ".join("zzz" if n in places else word for n, word in enumerate(words))))
+        expected |= {(100 * k + n, k) for n in range(verbatim + 1)}
+    docs += [(1000 + k, prose(7000 + k, 300)) for k in range(20)]
+    found = decontamination.find_benchmark_items(frame(spark, docs), frame(spark, items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == expected
+
+
 def test_empty_tables_and_extra_columns(spark):
     find = decontamination.find_benchmark_items
     text = prose(1, 40)
