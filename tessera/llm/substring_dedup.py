@@ -86,7 +86,7 @@ def _matcher(width: type, needs_anchor: bool) -> Callable[[pa.Table], pa.Table]:
         for c, m in zip(codes, marks):
             at = np.minimum(np.searchsorted(known, c), max(len(known) - 1, 0))
             hit = known[at] == c if len(known) else np.zeros(len(c), bool)
-            counts[at[hit]] += np.where(m[hit] & IS_REPEATED, 2, 1)
+            np.add.at(counts, at[hit], np.where(m[hit] & IS_REPEATED, 2, 1))
             places.append((hit, at))
         found = [c[hit][counts[at[hit]] > 1] for c, (hit, at) in zip(codes, places)]
         kept = [i for i, c in enumerate(found) if len(c)]

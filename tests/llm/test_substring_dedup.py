@@ -2,6 +2,7 @@ import hashlib
 import os
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -59,3 +60,9 @@ def test_words_are_found_at_text_edges():
     assert words.first.tolist() == [0, 2, 2, 2, 3, 4]
     hashes = find_words(*text_bytes(pa.array(["one two", "two one"]))).hashes().tolist()
     assert hashes == [hashes[0], hashes[1], hashes[1], hashes[0]] and hashes[0] != hashes[1]
+
+
+def test_windows_of_one_chunk_with_the_same_code_all_count():
+    codes, marks = np.array([5, 5], np.uint32), np.array([substring_dedup.IS_ANCHOR | substring_dedup.IS_REPEATED, substring_dedup.IS_ANCHOR], np.uint8)
+    sent = pa.table({"bucket": pa.array([0], pa.int32()), "chunk": pa.array([0], pa.int32()), "codes": [codes.tobytes()], "marks": [marks.tobytes()]})
+    assert substring_dedup._matcher(np.uint32, True)(sent)["codes"].to_pylist() == [codes.tobytes()]
