@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.hot_keys import join_facts
 from tessera.llm.storage import read_corpus, shuffle_files_freed, stored
 from tessera.session import scratch_path
 
@@ -28,7 +29,7 @@ SEGMENT_BYTES = 1 << 16
 FILE_RECORDS = 4000
 CHUNK_BYTES = 1 << 14
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-RECORD = ("record_id string, record_type string, target_uri string, refers_to string, payload_digest string, "
+RECORD = ("record_id string, record_type string, page_id string, target_uri string, refers_to string, payload_digest string, "
           "origin_id string, segment int, total_length long, block binary")
 
 
@@ -61,7 +62,7 @@ def record_text(fields: dict[str, object], block: bytes) -> bytes:
 
 def page_records(page: dict, segment_bytes: int) -> Iterator[bytes]:
     """The records of one page: a revisit, or a response in as many segments as it takes."""
-    fields = {"WARC-Type": "response", "WARC-Record-ID": f"<{page['record_id']}>", "WARC-Date": page["date"],
+    fields = {"WARC-Type": "response", "WARC-Record-ID": f"<{page['record_id']}>", "WARC-Date": page["date"], "Page-ID": page["id"],
               "WARC-Target-URI": page["uri"], "WARC-Payload-Digest": f"sha256:{page['digest']}",
               "Content-Type": "application/http; msgtype=response"}
     head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
@@ -81,11 +82,15 @@ def page_records(page: dict, segment_bytes: int) -> Iterator[bytes]:
 
 
 def mark_revisits(pages: DataFrame, least_bytes: int) -> DataFrame:
-    """``pages`` (id, payload, ...) with ``digest`` and ``first``, the least id with an equal payload before it."""
+    """``pages`` (row, id, payload, ...) with ``digest`` and ``first``, the row that an equal payload before it is in.
+
+    Of rows with equal payloads of ``least_bytes`` or more, that with the least id comes first; null ids are last.
+    """
     pages = pages.withColumn("digest", F.sha2("payload", 256))
     large = F.octet_length("payload") >= least_bytes
-    first = pages.where(large).groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    return pages.join(first, "digest", "left").withColumn("first", F.when(F.col("first") != F.col("id"), F.col("first")))
+    order = F.struct(F.col("id").isNull(), "id", "row")
+    first = pages.where(large).groupBy("digest").agg(F.min(order)["row"].alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    return pages.join(first, "digest", "left").withColumn("first", F.when(F.col("first") != F.col("row"), F.col("first")))
 
 
 def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
@@ -93,13 +98,14 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     """Write every page as a WARC record, compressed, to files below ``path``.
 
     Of pages with equal payloads of at least ``least_revisit_bytes``, the one with the least id is a
-    response and the others revisit it. A null payload is empty; a null address leaves its field
-    out. Ids are to be distinct and not null, as they name the records.
+    response and the others revisit it. A null payload is empty; a null address or id leaves its field
+    out. Ids may repeat: every row is a record of its own, named by its place in ``pages``, which are read
+    twice and so should come from a stored table.
     """
-    name = lambda column: F.concat(F.lit("urn:page:"), F.col(column).cast("string"))
-    marked = mark_revisits(pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("uri"),
+    name = lambda column: F.concat(F.lit("urn:row:"), F.col(column).cast("string"))
+    marked = mark_revisits(pages.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(url_col).alias("uri"),
                                         F.encode(F.coalesce(html_col, F.lit("")), "UTF-8").alias("payload")), least_revisit_bytes)
-    named = marked.select(name("id").alias("record_id"), name("first").alias("refers_to"), "uri", "digest",
+    named = marked.select(name("row").alias("record_id"), name("first").alias("refers_to"), F.col("id").cast("string").alias("id"), "uri", "digest",
                           F.when(F.col("first").isNull(), F.col("payload")).alias("payload"),
                           F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("date"))
 
@@ -133,7 +139,7 @@ def parse_archive(data: bytes) -> Iterator[dict]:
             raise ValueError(f"the record before byte {at} does not end where its length says")
         bare = lambda name: fields[name].strip("<>") if name in fields else None
         number = lambda name: int(fields[name]) if name in fields else None
-        yield {"record_id": bare("warc-record-id"), "record_type": fields["warc-type"], "target_uri": fields.get("warc-target-uri"),
+        yield {"record_id": bare("warc-record-id"), "record_type": fields["warc-type"], "page_id": fields.get("page-id"), "target_uri": fields.get("warc-target-uri"),
                "refers_to": bare("warc-refers-to"), "payload_digest": fields.get("warc-payload-digest", "").rpartition(":")[2] or None,
                "origin_id": bare("warc-segment-origin-id"), "segment": number("warc-segment-number"),
                "total_length": number("warc-segment-total-length"), "block": data[stop + 4 : at]}
@@ -170,36 +176,41 @@ def http_payload(block: Column) -> Column:
 def reassembled(segments: DataFrame) -> DataFrame:
     """Whole records from their segments; a missing segment or a wrong total length is an error."""
     whole = segments.groupBy(F.coalesce("origin_id", "record_id").alias("record_id")).agg(
-        *[F.max(F.when(F.col("segment") == 1, F.col(c))).alias(c) for c in ("record_type", "target_uri", "refers_to", "payload_digest")],
-        F.max("total_length").alias("total_length"), F.sort_array(F.collect_list(F.struct("segment", "block"))).alias("parts"))
-    block = F.aggregate("parts", F.lit(b""), lambda done, part: F.concat(done, part["block"]))
+        *[F.max(F.when(F.col("segment") == 1, F.col(c))).alias(c) for c in ("record_type", "page_id", "target_uri", "refers_to", "payload_digest")],
+        F.max("total_length").alias("total_length"), F.expr("listagg(block) WITHIN GROUP (ORDER BY segment)").alias("block"))
     right = F.coalesce((F.octet_length("block") == F.col("total_length")) & F.col("record_type").isNotNull(), F.lit(False))
-    return whole.withColumn("block", block).withColumn("block", F.when(right, F.col("block")).otherwise(
-        F.raise_error(F.concat(F.lit("incomplete segments of record "), "record_id")))).drop("parts", "total_length")
+    return whole.withColumn("block", F.when(right, F.col("block")).otherwise(
+        F.raise_error(F.concat(F.lit("incomplete segments of record "), "record_id")))).drop("total_length")
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """All page records of the archives below ``path``.
 
-    Returns ``record_id``, ``record_type`` (response or revisit), ``target_uri``, ``refers_to``,
-    ``payload_digest`` and ``payload``, which is null for revisits.
+    Returns ``record_id``, ``record_type`` (response or revisit), ``page_id`` (null in archives of
+    others), ``target_uri``, ``refers_to`` (a ``record_id``), ``payload_digest`` and ``payload``, which is null for revisits.
     """
     records = spark.read.format("binaryFile").load(path).select("content").mapInArrow(_parse, RECORD)
-    columns = ["record_id", "record_type", "target_uri", "refers_to", "payload_digest", "block"]
+    columns = ["record_id", "record_type", "page_id", "target_uri", "refers_to", "payload_digest", "block"]
     pages = records.where("segment is null").select(columns).unionByName(reassembled(records.where("segment is not null")).select(columns))
     pages = pages.where(F.col("record_type").isin("response", "revisit"))
     return pages.withColumn("payload", http_payload(F.when(F.col("record_type") == "response", F.col("block")))).drop("block")
 
 
+def describe_pages(records: DataFrame) -> DataFrame:
+    """Each record of ``read_archives`` with the size of its payload; for a revisit, also that of the response and its page.
+
+    One response may have any number of revisits.
+    """
+    sizes = stored(records.select("record_id", "page_id", "record_type", "refers_to", F.octet_length("payload").cast("long").alias("payload_bytes"),
+                                  F.coalesce(F.sha2("payload", 256), "payload_digest").alias("payload_digest")), "archived-pages")
+    visits = sizes.where("refers_to is not null").groupBy("refers_to").agg(F.count("*").alias("visits"))
+    first = sizes.where("record_type = 'response'").select(F.col("record_id").alias("refers_to"), F.col("page_id").alias("first_page"), F.col("payload_bytes").alias("first_bytes"))
+    return join_facts(sizes, stored(visits.join(first, "refers_to"), "visited-pages"), "refers_to", "visits").select(
+        "page_id", F.coalesce("payload_bytes", "first_bytes").alias("payload_bytes"), "payload_digest", "record_type", F.col("first_page").alias("refers_to"))
+
+
 def run_warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages, read the archives back and describe each page's record and payload."""
     path = scratch_path(spark, "archives")
     write_archives(read_corpus(spark, folder, "pages"), path)
-    page = lambda column: F.regexp_extract(column, "([0-9-]+)$", 1).cast("long")
-    records = stored(read_archives(spark, path).select(
-        page("record_id").alias("page_id"), F.octet_length("payload").cast("long").alias("payload_bytes"),
-        F.coalesce(F.sha2("payload", 256), "payload_digest").alias("payload_digest"), "record_type",
-        F.when(F.col("refers_to").isNotNull(), page("refers_to")).alias("refers_to")), "archived-pages")
-    known = records.where("record_type = 'response'").select(F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("known_bytes"))
-    return records.join(known, "refers_to", "left").select(
-        "page_id", F.coalesce("payload_bytes", "known_bytes").alias("payload_bytes"), "payload_digest", "record_type", "refers_to")
+    return describe_pages(read_archives(spark, path)).withColumns({c: F.col(c).cast("long") for c in ("page_id", "refers_to")})

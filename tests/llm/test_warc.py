@@ -27,18 +27,18 @@ def test_pages_come_back_whole(spark, segment_bytes):
             (7, "u", "short"), (8, "u", "é😀\r\n\r\nWARC/1.1\r\n" * 40), (9, "u", prose(2, 50_000))]
     path = scratch_path(spark, "test-archives")
     warc.write_archives(frame(spark, rows, SCHEMA), path, segment_bytes=segment_bytes)
-    got = {r.record_id: r for r in warc.read_archives(spark, path).collect()}
-    assert len(got) == len(rows)
+    got = {r.page_id: r for r in warc.read_archives(spark, path).collect()}
+    assert len(got) == len(rows) and len({r.record_id for r in got.values()}) == len(rows)
     for number, url, html in rows:
-        record, payload = got[f"urn:page:{number}"], (html or "").encode()
+        record, payload = got[str(number)], (html or "").encode()
         revisit = number in (2, 3)
-        assert (record.record_type, record.refers_to) == (("revisit", "urn:page:1") if revisit else ("response", None))
+        assert (record.record_type, record.refers_to) == (("revisit", got["1"].record_id) if revisit else ("response", None))
         assert record.payload == (None if revisit else payload) and record.payload_digest == hashlib.sha256(payload).hexdigest()
         assert record.target_uri == (url and url.replace("\r\n", ""))
 
 
 def test_files_compressed_by_record_and_missing_segments(spark, tmp_path):
-    page = {"record_id": "urn:page:1", "date": "2020-01-01T00:00:00Z", "uri": "u", "digest": "0", "refers_to": None, "payload": b"x" * 500}
+    page = {"record_id": "urn:page:1", "id": "1", "date": "2020-01-01T00:00:00Z", "uri": "u", "digest": "0", "refers_to": None, "payload": b"x" * 500}
     records = [r + b"\r\n\r\n" for r in warc.page_records(page, 200)]
     (tmp_path / "whole.warc.gz").write_bytes(b"".join(map(gzip.compress, reversed(records))))
     assert [r.payload for r in warc.read_archives(spark, str(tmp_path)).collect()] == [b"x" * 500]
@@ -47,6 +47,18 @@ def test_files_compressed_by_record_and_missing_segments(spark, tmp_path):
         warc.read_archives(spark, str(tmp_path)).collect()
 
 
+def test_repeated_and_null_ids(spark, tmp_path):
+    large, page = prose(3, 60_000), prose(4, 60)
+    rows = [(5, "u", large), (5, "u", large), (7, "v", large), (None, "w", large), (2, "u", page), (2, "u", page), (2, "u", "other"), (9, None, page), (None, None, None), (None, None, "x")]
+    frame(spark, rows, SCHEMA).write.parquet(str(tmp_path / "pages.parquet"))
+    got = sorted((tuple(r) for r in warc.run_warc_round_trip(spark, str(tmp_path)).collect()), key=repr)
+    digest = lambda html: (len((html or "").encode()), hashlib.sha256((html or "").encode()).hexdigest())
+    want = [(5, *digest(large), "response", None), *[(n, *digest(large), "revisit", 5) for n in (5, 7, None)], (2, *digest(page), "response", None),
+            (2, *digest(page), "revisit", 2), (2, *digest("other"), "response", None), (9, *digest(page), "revisit", 2),
+            (None, *digest(""), "response", None), (None, *digest("x"), "response", None)]
+    assert got == sorted(want, key=repr)
+
+
 def test_empty_table(spark):
     path = scratch_path(spark, "test-archives")
     warc.write_archives(frame(spark, [], SCHEMA), path)
