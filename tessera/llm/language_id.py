@@ -151,7 +151,7 @@ def predict_language(text: Column, network: Network) -> Column:
 def run_language_id(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document; about a third, by a checksum of the id, is kept out of training."""
     docs = read_corpus(spark, folder, "documents")
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
     network = fit_language_network(docs.where(~held_out))
     return docs.select("doc_id", held_out.alias("held_out"), predict_language(F.col("text"), network).alias("found")).select(
         "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")

@@ -9,6 +9,8 @@ texts reach. Everything runs as built-in expressions and aggregates.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ KEPT_SHARE = 0.75
 CONSISTENCY = 1.487
 #: Squared distance that one in ten thousand normal vectors of four dimensions exceeds.
 CUT = 23.5
-STEPS = 4
+STEPS, STARTS = 4, 3
 #: Groups up to this number (100 bytes or so each) are sent to every task; more are joined by shuffling.
 BROADCAST_GROUPS = 200_000
 
@@ -99,23 +101,35 @@ def _moments(texts: DataFrame, scale: float) -> DataFrame:
         *[(scale * F.covar_pop(names[i], names[j])).alias(f"cov_{i}_{j}") for i in range(len(names)) for j in range(i + 1)])
 
 
+def _sent(groups: DataFrame) -> DataFrame:
+    """``groups``, marked to be sent to every task if they are few, so that a large group's texts stay spread."""
+    return F.broadcast(groups) if groups.count() <= BROADCAST_GROUPS else groups
+
+
 def robust_groups(measured: DataFrame) -> DataFrame:
     """Robust centre and spread of each group of ``peers``.
 
-    Starts from medians, then repeatedly keeps the three quarters of a group that are closest to
-    its centre and estimates anew, which never raises the determinant of the covariance.
+    Repeatedly keeps the three quarters of a group that are closest to its centre and estimates anew,
+    which never raises the determinant of the covariance. This ends in a local least, so it is done from
+    several starts, the group's medians and two random tenths of it, and the least determinant stands.
     """
     names = list(MEASURES)
-    medians = measured.groupBy("peers").agg(
+    drawn = F.pmod(F.xxhash64(*names), F.lit(10))
+    rows = measured.withColumn("start", F.explode(F.array(*[F.lit(k) for k in range(STARTS)]))).withColumn(
+        "peers", F.concat(F.col("start").cast("string"), F.col("peers")))
+    medians = rows.where("start = 0").groupBy("peers").agg(
         *[F.percentile_approx(n, 0.5).alias(f"centre_{i}") for i, n in enumerate(names)],
         *[F.lit(0.0).alias(f"cov_{i}_{j}") for i in range(len(names)) for j in range(i + 1)])
-    groups = _factored(medians)
+    groups = stored(_factored(medians.unionByName(_moments(rows.where((F.col("start") > 0) & (drawn == F.col("start"))), 1.0))), "robust-groups")
     for _ in range(STEPS):
-        placed = _with_distance(measured, groups)
-        limits = placed.groupBy("peers").agg(F.percentile_approx("distance", KEPT_SHARE).alias("limit"))
-        inner = placed.join(limits, "peers").where("distance <= limit")
+        placed = _with_distance(rows, _sent(groups)).where("distance is not null")
+        limits = stored(placed.groupBy("peers").agg(F.percentile_approx("distance", KEPT_SHARE).alias("limit")), "distance-limits")
+        inner = placed.join(_sent(limits), "peers").where("distance <= limit")
         groups = stored(_factored(_moments(inner, CONSISTENCY)), "robust-groups")
-    return groups
+    size = reduce(Column.__mul__, [F.col(f"factor_{i}_{i}") for i in range(len(names))])
+    values = [c for c in groups.columns if c != "peers"]
+    least = groups.groupBy(F.expr("substring(peers, 2)").alias("peers")).agg(F.min(F.struct(size.alias("size"), *values)).alias("best"))
+    return stored(least.select("peers", *[F.col("best")[c].alias(c) for c in values]), "robust-groups")
 
 
 def mark_kept(rated: DataFrame, lang_col: str = "lang", source_col: str = "source") -> DataFrame:
@@ -127,9 +141,7 @@ def mark_kept(rated: DataFrame, lang_col: str = "lang", source_col: str = "sourc
     columns = [c for c in rated.columns if c != "kept"]
     table = stored(rated.withColumns({"peers": F.to_json(F.struct(lang_col, source_col)), **_measures()}), "rated-texts")
     groups = robust_groups(table.where("not base_failed").select("peers", *MEASURES))
-    if groups.count() <= BROADCAST_GROUPS:
-        groups = F.broadcast(groups)
-    return _with_distance(table, groups).select(
+    return _with_distance(table, _sent(groups)).select(
         *columns, (~F.col("base_failed") & F.coalesce(F.col("distance") <= CUT, F.lit(True))).alias("kept"))
 
 

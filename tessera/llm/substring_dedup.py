@@ -4,9 +4,9 @@ Fixed-block anchors: each text is laid out in blocks of consecutive, non-overlap
 and every rolling window of a block's length is looked up among the blocks. A passage of
 ``window`` words holds at least one whole block wherever it begins, so every repeat leaves a
 hit in each of its copies. Hits are then extended: all windows of ``window`` words around a
-hit are compared exactly, and neighbouring repeated windows join into maximal repeats.
+hit are compared by 64-bit hashes, and neighbouring repeated windows join into maximal repeats.
 
-Texts are dealt into chunks by a hash of their id, windows into buckets by their own hash. A
+Texts are dealt into chunks by row, windows into buckets by their own hash. A
 chunk sends a bucket each distinct window once, however many of its texts hold it, so a
 passage in a third of all texts costs a bucket one entry a chunk.
 """
@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.storage import read_corpus, shuffle_partitions, stored
+from tessera.llm.storage import numbered, read_corpus, shuffle_partitions, stored
 from tessera.llm.words import joined_words, window_hashes, word_chunks
 
 SENT = "bucket int, chunk int, codes binary, marks binary"
@@ -159,13 +159,14 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     Returns the id, ``text`` (the words left, joined by one space), ``n_words`` and
     ``n_removed``. All copies of a passage go, the first included, and a repeat within one
     text counts. A null text has no words; texts under ``window`` words are never cut; other
-    columns of ``docs`` are ignored.
+    columns of ``docs`` are ignored. Every row is a text of its own: ids may repeat or be null. ``docs`` is
+    read several times and is to come from files.
     """
     block = (window + 1) // 2
     n = shuffle_partitions(docs.sparkSession)
     id_type = docs.schema[id_col].dataType.simpleString()
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).withColumn(
-        "chunk", F.pmod(F.xxhash64("id"), F.lit(n)).cast("int"))
+    rows, row = numbered(docs)
+    texts = rows.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.pmod(F.xxhash64(row), F.lit(n)).cast("int").alias("chunk"))
     by_chunk = texts.groupBy("chunk")
     hits = stored(by_chunk.applyInArrow(_anchor_sender(block, n), SENT)
                   .groupBy("bucket").applyInArrow(_matcher(np.uint32, True), FOUND), "anchor-hits")

@@ -7,7 +7,8 @@ retained when the bytes that follow it diverge from those that follow its next s
 by more than chance explains. Each byte is scored by the longest retained state that ends
 before it; a state's distribution is smoothed towards that of its suffix. The probability of a
 whole word so spelled is averaged with its share of the training words, which knows long words
-better than any short context does.
+better than any short context does. What these shares leave to words not seen in training is divided
+among all spellings by the tree, so the probabilities of all texts add up to 1 at most.
 
 Beside the model's score, each text gets the score of single words alone, with one added to
 every count. Counts of frequent words, of which there are at most ``1 / WORD_SHARE``, are sent to
@@ -165,9 +166,10 @@ def _text_sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate([[0], np.cumsum(values)])[first])
 
 
-def _scorer(tree: Tree, frequent: np.ndarray, counts: np.ndarray, every: int, ends: int):
-    """What each text's scores owe to its frequent words, and its rare words with their spelled probability."""
+def _scorer(tree: Tree, frequent: np.ndarray, counts: np.ndarray, every: int, seen: int, ends: int):
+    """``seen`` of ``every`` share belong to words of the training texts. Gives what each text's scores owe to its frequent words, and its rare words with their spelled probability."""
     frequent, counts = np.append(frequent, np.uint64(2**64 - 1)), np.append(counts, 0)
+    unseen = 1 - seen / every
     last_share = (ends + 1) / (every + 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,11 +182,11 @@ def _scorer(tree: Tree, frequent: np.ndarray, counts: np.ndarray, every: int, en
                 ending[words.first[1:][texts > 0] - 1] = 1
                 behind = np.where(ending > 0, last_share, 1 - last_share)
                 empty_ends = np.zeros(len(texts))
-                empty_ends[texts == 0] = spelled_logs[events[texts == 0] - 1]
+                empty_ends[texts == 0] = spelled_logs[events[texts == 0] - 1] - np.log10(2)
                 spelled_share = 10 ** np.delete(spelled_logs, events[texts == 0] - 1) / behind
                 at = np.searchsorted(frequent, own)
                 known = frequent[at] == own
-                logs = np.log10(behind) + np.where(known, np.log10(((counts[at] + 1) / every + spelled_share) / 2), 0)
+                logs = np.log10(behind) + np.where(known, np.log10((counts[at] / every + (1 + unseen) * spelled_share) / 2), 0)
                 rare = np.concatenate([[0], np.cumsum(~known)])[words.first]
                 pairs = pa.StructArray.from_arrays([pa.array(own[~known].view(np.int64)), pa.array(spelled_share[~known])], ["key", "spelled"])
                 yield pa.RecordBatch.from_arrays(
@@ -221,11 +223,11 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     every = total + distinct + 1
     schema = (f"id {docs.schema[id_col].dataType.simpleString()}, held_out boolean, n_tokens long, score double, base_logs double, "
               "n_known long, rare array<struct<key: long, spelled: double>>")
-    scored = stored(texts.mapInArrow(_scorer(tree, keys[order], n[order], every, ends), schema)
+    scored = stored(texts.mapInArrow(_scorer(tree, keys[order], n[order], every, total - ends, ends), schema)
                     .withColumn("row", F.monotonically_increasing_id()), "scored")
     rare = scored.select("row", F.explode("rare").alias("word")).select("row", "word.*").join(
         words.where(~is_frequent).select("key", "n"), "key", "left").groupBy("row").agg(
-        F.sum(F.log10(((F.coalesce("n", F.lit(0)) + 1) / every + F.col("spelled")) / 2)).alias("rare_score"),
+        F.sum(F.log10((F.coalesce("n", F.lit(0)) / every + (2 - (total - ends) / every) * F.col("spelled")) / 2)).alias("rare_score"),
         F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("rare_logs"), F.count("n").alias("rare_known"))
     end_log, every_log = float(np.log10(ends + 1)), float(np.log10(every))
     return scored.drop("rare").join(rare, "row", "left").na.fill(0, ["rare_score", "rare_logs", "rare_known"]).select(

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.hot_keys import join_facts
-from tessera.llm.storage import read_corpus, shuffle_files_freed, stored
+from tessera.llm.storage import numbered, read_corpus, shuffle_files_freed, stored
 from tessera.session import scratch_path
 
 RECORD_END = "\r\n\r\n"
@@ -103,7 +103,8 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     twice and so should come from a stored table.
     """
     name = lambda column: F.concat(F.lit("urn:row:"), F.col(column).cast("string"))
-    marked = mark_revisits(pages.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(url_col).alias("uri"),
+    rows, row = numbered(pages)
+    marked = mark_revisits(rows.select(F.col(row).alias("row"), F.col(id_col).alias("id"), F.col(url_col).alias("uri"),
                                         F.encode(F.coalesce(html_col, F.lit("")), "UTF-8").alias("payload")), least_revisit_bytes)
     named = marked.select(name("row").alias("record_id"), name("first").alias("refers_to"), F.col("id").cast("string").alias("id"), "uri", "digest",
                           F.when(F.col("first").isNull(), F.col("payload")).alias("payload"),

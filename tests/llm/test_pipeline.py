@@ -21,13 +21,17 @@ def test_each_stage_acts_and_clean_documents_stay(spark, tmp_path):
     rows = [document(k, text) for k, text in clean.items()] + [
         document(100, copy + " a"), document(101, prose(900, 200) + " " + item + " " + prose(901, 50)), document(102, "too short"),
         document(103, " ".join(w + "$$$" for w in prose(902, 200).split())), document(104, None), document(None, prose(903, 120)),
-        document(5, clean[5]), (105, clean[9] + "\n" + prose(904, 100), None, None, None)]
+        document(5, prose(905, 130)), document(None, prose(906, 110)), document(None, prose(907, 90) + " " + item), document(6, clean[6]),
+        (105, clean[9] + "\n" + prose(904, 100), None, None, None)]
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     frame(spark, rows, SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
-    got = {r.doc_id: r for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
-    assert set(clean) - {5} <= set(got) and {101, 102, 103, 104}.isdisjoint(got) and {5, 105, None} <= set(got)
-    assert all(got[k].text == clean[k] and got[k].n_chars == len(clean[k]) for k in clean)
-    assert clean[9] not in got[105].text and all(r.restored and r.n_tokens > 0 for r in got.values() if r.text)
+    got = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    texts = [(r.doc_id, r.text) for r in got if r.text]
+    # Documents that share an id, or have none, are judged each by itself.
+    assert {*clean.items(), (5, prose(905, 130)), (None, prose(903, 120)), (None, prose(906, 110))} <= set(texts) and len(set(texts)) == len(texts)
+    assert {101, 102, 103, 104}.isdisjoint(r.doc_id for r in got) and not any(item in text for _, text in texts)
+    assert all(r.n_chars == len(r.text) and r.restored and r.n_tokens > 0 for r in got if r.text)
+    assert [clean[9] in text for number, text in texts if number == 105] == [False]
 
 
 def test_stages_keep_columns_and_take_empty_tables(spark, data_dir):

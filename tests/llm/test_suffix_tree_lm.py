@@ -2,6 +2,7 @@ import math
 import os
 import zlib
 from collections import Counter
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -41,6 +42,19 @@ def test_odd_rows_and_any_bound_on_frequent_words(spark, word_share):
     assert all(r.score < 0 for r in got)
 
 
+def test_probabilities_of_all_texts_add_up_to_one_at_most(spark):
+    trained = ["a b", "ab a", "b", "", "a a ab"]
+    texts = sorted({" ".join("".join(t).split()) for n in range(8) for t in product("ab ", repeat=n)})
+    rows = [(k, t, False) for k, t in enumerate(trained)] + [(100 + k, t, True) for k, t in enumerate(texts)]
+    docs = frame(spark, rows, "doc_id long, text string, held boolean")
+    for word_share in (1e-6, 1.0):
+        got = {r.doc_id: 10 ** r.score for r in suffix_tree_lm.score_texts(docs, F.col("held"), word_share=word_share).collect()}
+        assert 0.4 < sum(p for number, p in got.items() if number >= 100) < 1
+    longer = suffix_tree_lm.score_texts(frame(spark, [(1, "a b c"), (2, "qq"), (3, "q" * 50)]), F.col("doc_id") > 1).collect()
+    scores = {r.doc_id: r.score for r in longer}
+    assert scores[3] < 10 * scores[2]
+
+
 def test_repeated_ids_empty_tables_and_no_training_texts(spark):
     score = suffix_tree_lm.score_texts
     assert score(frame(spark, []), F.lit(False)).collect() == []
