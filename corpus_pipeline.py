@@ -2,7 +2,7 @@
 
 ``STAGES`` names them in order. A stage takes the session, the documents that the one before has
 kept and the folder of the tables, and returns documents with the same columns; the last one adds
-their tokens.
+their tokens. Stages judge each row by itself: ids may repeat or be missing.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from tessera.llm.decontamination import find_benchmark_items
 from tessera.llm.line_dedup import remove_repeated_lines
 from tessera.llm.quality_rules import add_statistics, mark_kept
 from tessera.llm.simhash_dedup import near_duplicate_groups
-from tessera.llm.storage import read_corpus, stored
+from tessera.llm.storage import numbered, read_corpus, stored
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -25,22 +25,22 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut lines that occur before in the corpus; every document stays, if with less text."""
-    return remove_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    rows, row = numbered(docs)
+    return remove_repeated_lines(rows, id_col=row).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the least id of each near-duplicate group, once. Rows without an id stay."""
-    groups = near_duplicate_groups(docs, shingle=3, radius=3)
-    others = groups.where("doc_id != component_id").select("doc_id").distinct()
-    nameless = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
-    return docs.join(others, "doc_id", "left_anti").withColumn("_nameless", nameless).dropDuplicates(["doc_id", "_nameless"]).select(docs.columns)
+    """Keep the first document of each near-duplicate group."""
+    rows, row = numbered(docs)
+    groups = near_duplicate_groups(rows, id_col=row, shingle=3, radius=3)
+    return rows.join(groups.where(F.col(row) != F.col("component_id")).select(row), row, "left_anti").select(docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a benchmark item; rows without an id all go if one of them does."""
-    found = find_benchmark_items(docs, read_corpus(spark, folder, "benchmark"))
-    leaked = stored(found.select(F.col("doc_id").alias("leaked_id")).distinct(), "leaked-documents")
-    return docs.join(leaked, F.col("doc_id").eqNullSafe(F.col("leaked_id")), "left_anti")
+    """Drop documents that hold a benchmark item."""
+    rows, row = numbered(docs)
+    found = find_benchmark_items(rows, read_corpus(spark, folder, "benchmark"), id_col=row)
+    return rows.join(stored(found.select(row).distinct(), "leaked-documents"), row, "left_anti").select(docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -30,6 +30,7 @@ from tessera.functions.ranking import head_per_group
 from tessera.operators.agglomerate import check_pair_budget, cut_merge_table, merge_rounds
 from tessera.operators.neighbors import pairwise_distances
 from tessera.operators.prep import load_clean_kernels
+from tessera.operators.tree_layout import layout_merge_table
 from tessera.session import cut_lineage, spread_groups
 
 # ---------------------------------------------------------------- linkage trees
@@ -37,8 +38,6 @@ from tessera.session import cut_lineage, spread_groups
 # Largest lot merged in one task: its n x n float64 distances (and one working copy) stay
 # within about 256 MB. Larger lots take the distributed rounds.
 IN_TASK_LOT_ROWS = 4000
-# Largest lot whose dendrogram layout is drawn; the layout walks the whole tree in one task.
-LARGEST_LAYOUT_LOT = 12000
 
 
 def lance_williams(method: str, a: np.ndarray, b: np.ndarray, c: float,
@@ -181,11 +180,8 @@ def dendrogram(ids: np.ndarray, labels: list, merges: list) -> list[tuple[int, f
     return rows
 
 
-def _lot_arrays(pdf: pd.DataFrame, limit: int = LARGEST_LAYOUT_LOT) -> tuple[np.ndarray, np.ndarray, list]:
+def _lot_arrays(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, list]:
     pdf = pdf.sort_values("sample_id", kind="stable")
-    if len(pdf) > limit:
-        raise ValueError(f"lot {pdf['lot_id'].iloc[0]} has {len(pdf)} kernels, above the one-task limit "
-                         f"of {limit}")
     ids = pdf["sample_id"].to_numpy(dtype=np.int64)
     x = np.vstack(pdf["features"].to_numpy()) if len(pdf) else np.zeros((0, len(KERNEL_FEATURES)))
     return ids, x.astype(np.float64), list(pdf["label"])
@@ -250,7 +246,7 @@ def _hclust_in_task(kernels: DataFrame, methods: tuple[str, ...]) -> DataFrame:
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         lot = int(pdf["lot_id"].iloc[0])
-        ids, x, _labels = _lot_arrays(pdf, LARGEST_LAYOUT_LOT)
+        ids, x, _labels = _lot_arrays(pdf)
         dist = distance_matrix(x)
         out = []
         for method in wanted:
@@ -291,14 +287,20 @@ def _hclust_cut_in_task(kernels: DataFrame, k: int, methods: tuple[str, ...]) ->
     return _lots(kernels).groupBy("lot_id").applyInPandas(run, CUT_SCHEMA)
 
 
-def dendrogram_layout(kernels: DataFrame, method: str = "average") -> DataFrame:
+def dendrogram_layout(kernels: DataFrame, method: str = "average", in_task_rows: int = IN_TASK_LOT_ROWS) -> DataFrame:
+    """Place, height and label of every node of each lot's tree, as for drawing it."""
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         lot = int(pdf["lot_id"].iloc[0])
         ids, x, labels = _lot_arrays(pdf)
         rows = dendrogram(ids, labels, linkage_tree(ids, distance_matrix(x), method))
         return pd.DataFrame([(lot, *r) for r in rows], columns=LAYOUT_SCHEMA.fieldNames())
 
-    return _lots(kernels).groupBy("lot_id").applyInPandas(run, LAYOUT_SCHEMA)
+    small, large = _large_lots(kernels, in_task_rows)
+    layout = _lots(small).groupBy("lot_id").applyInPandas(run, LAYOUT_SCHEMA)
+    if large is not None:
+        rows, distances = _rounds_distances(kernels, large)
+        layout = layout.unionByName(layout_merge_table(rows, cut_lineage(merge_rounds(distances, method))))
+    return layout
 
 
 def _merge_runner(method: str):

@@ -11,13 +11,13 @@ that table (clusters x labels cells), never the assignment rows.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.functions.assignment import best_assignment
 from tessera.functions.cleaning import correct_flag, latest_predictions, normalise_text
 from tessera.sources.tables import read_table
 
@@ -182,52 +182,6 @@ def round_significant(col: str, digits: int = 3) -> F.Column:
 
 # ---------------------------------------------------------------- cluster label matching
 
-def _best_mapping(clusters: list, labels: list, counts: dict) -> list:
-    """Exact one-to-one mapping maximising agreement, least label list on ties.
-
-    Dynamic programme over (cluster position, set of labels used): ``k * 2^L`` states.
-    Exactly ``max(0, k - L)`` clusters stay unmapped (None). Ties are broken by walking the
-    clusters in order and taking the smallest label (None last) that keeps the optimum.
-    """
-    k, nl = len(clusters), len(labels)
-    if nl > 20:
-        raise ValueError(f"too many labels ({nl}) for exact one-to-one matching")
-    spare = max(0, k - nl)
-
-    @lru_cache(maxsize=None)
-    def best(i: int, mask: int) -> int:
-        if i == k:
-            return 0
-        used_none = i - bin(mask).count("1")
-        options = []
-        for j in range(nl):
-            if not mask & (1 << j):
-                options.append(counts.get((clusters[i], labels[j]), 0) + best(i + 1, mask | (1 << j)))
-        if used_none < spare:
-            options.append(best(i + 1, mask))
-        return max(options) if options else -(10 ** 18)
-
-    mapping, mask = [], 0
-    for i in range(k):
-        target = best(i, mask)
-        used_none = i - bin(mask).count("1")
-        chosen = None
-        for j in range(nl):
-            if not mask & (1 << j):
-                if counts.get((clusters[i], labels[j]), 0) + best(i + 1, mask | (1 << j)) == target:
-                    chosen = j
-                    break
-        if chosen is None:
-            if used_none >= spare:
-                raise AssertionError("no feasible mapping")
-            mapping.append(None)
-        else:
-            mapping.append(labels[chosen])
-            mask |= 1 << chosen
-    best.cache_clear()
-    return mapping
-
-
 MATCH_SCHEMA = T.StructType([
     T.StructField("run_id", T.LongType()),
     T.StructField("cluster", T.IntegerType()),
@@ -246,16 +200,15 @@ def match_from_contingency(contingency: DataFrame, run_col: str | list[str] = "r
                           + MATCH_SCHEMA.fields[1:])
 
     def choose(pdf: pd.DataFrame) -> pd.DataFrame:
-        counts = {(int(c), str(lab)): int(n) for c, lab, n in
-                  zip(pdf["cluster"], pdf["label"], pdf["n"])}
-        clusters = sorted({int(c) for c in pdf["cluster"]})
-        labels = sorted({str(lab) for lab in pdf["label"]})
-        mapping = _best_mapping(clusters, labels, counts)
+        clusters, labels = sorted({int(c) for c in pdf["cluster"]}), sorted({str(lab) for lab in pdf["label"]})
+        counts = np.zeros((len(clusters), len(labels)), np.int64)
+        np.add.at(counts, (np.searchsorted(clusters, pdf["cluster"]), [labels.index(str(lab)) for lab in pdf["label"]]), pdf["n"])
+        mapping = best_assignment(counts)
         out = {k: [pdf[k].iloc[0]] * len(clusters) for k in keys}
         out.update({
             "cluster": clusters,
-            "label": mapping,
-            "agree": [counts.get((c, m), 0) if m is not None else 0 for c, m in zip(clusters, mapping)],
+            "label": [None if m is None else labels[m] for m in mapping],
+            "agree": [0 if m is None else counts[c, m] for c, m in enumerate(mapping)],
         })
         return pd.DataFrame(out)
 

@@ -3,7 +3,9 @@
 import numpy as np
 import pytest
 
+from tessera.functions.cleaning import LINKAGE_METHODS
 from tessera.operators import cluster
+from tessera.operators.tree_layout import layout_merge_table
 
 
 @pytest.fixture(scope="module")
@@ -22,7 +24,7 @@ def lots(spark):
     return spark.createDataFrame(rows, "lot_id long, sample_id long, label string, features array<double>")
 
 
-@pytest.mark.parametrize("method", ["average", "single", "ward.D2", "centroid"])
+@pytest.mark.parametrize("method", LINKAGE_METHODS)
 def test_rounds_match_sequential_tree(lots, method):
     seq = cluster.hclust(lots, (method,), in_task_rows=10**6).orderBy("lot_id", "step").collect()
     rnd = cluster.hclust(lots, (method,), in_task_rows=0).orderBy("lot_id", "step").collect()
@@ -44,3 +46,23 @@ def test_only_large_lots_take_rounds(lots):
     seq = cluster.hclust(lots, ("average",), in_task_rows=10**6).orderBy("lot_id", "step").collect()
     assert [(r.lot_id, r.step, r.left_id, r.right_id, r.size) for r in mixed] == \
         [(r.lot_id, r.step, r.left_id, r.right_id, r.size) for r in seq]
+
+
+@pytest.mark.parametrize("method", ["average", "single"])
+def test_layout_by_joins_equals_drawing_in_one_task(lots, method):
+    one = cluster.dendrogram_layout(lots, method).orderBy("lot_id", "node").collect()
+    joined = cluster.dendrogram_layout(lots, method, in_task_rows=5).orderBy("lot_id", "node").collect()
+    assert len(one) == 27 + 11 + 1 and [(r.lot_id, r.node, r.label) for r in joined] == [(r.lot_id, r.node, r.label) for r in one]
+    assert [(r.x, r.height) for r in joined] == [pytest.approx((r.x, r.height), rel=1e-9, abs=1e-12) for r in one]
+
+
+def test_layout_of_a_chain_takes_few_rounds(spark):
+    """Each merge adds one leaf, as single linkage often does: the tree is as high as it has leaves."""
+    n = 300
+    merges = spark.createDataFrame([(1, k, 1, k + 1, float(k), k + 1) for k in range(1, n)], "lot_id long, step int, left_id long, right_id long, height double, size long")
+    kernels = spark.createDataFrame([(1, k, "a") for k in range(1, n + 1)], "lot_id long, sample_id long, label string")
+    places = {r.node: r.x for r in layout_merge_table(kernels, merges).collect()}
+    want = {k: float(k) for k in range(1, n + 1)}
+    for k in range(1, n):
+        want[-k] = (want[1 - k if k > 1 else 1] + k + 1) / 2
+    assert places == pytest.approx(want)

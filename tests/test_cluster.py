@@ -7,7 +7,20 @@ from pyspark.sql import functions as F
 
 from tessera.functions.cleaning import KERNEL_FEATURES, LINKAGE_METHODS
 from tessera.operators import cluster
-from tessera.operators.metrics import _best_mapping
+from tessera.operators.metrics import match_from_contingency
+
+
+#: Distance of cluster m to the union of i and j: a and b are its distances to them, c is theirs, i, j and m are sizes.
+UNION_DISTANCES = {
+    "ward.D": lambda a, b, c, i, j, m: ((i + m) * a + (j + m) * b - m * c) / (i + j + m),
+    "ward.D2": lambda a, b, c, i, j, m: ((i + m) * a + (j + m) * b - m * c) / (i + j + m),
+    "single": lambda a, b, c, i, j, m: min(a, b),
+    "complete": lambda a, b, c, i, j, m: max(a, b),
+    "average": lambda a, b, c, i, j, m: (i * a + j * b) / (i + j),
+    "mcquitty": lambda a, b, c, i, j, m: (a + b) / 2,
+    "median": lambda a, b, c, i, j, m: (a + b) / 2 - c / 4,
+    "centroid": lambda a, b, c, i, j, m: (i * a + j * b) / (i + j) - i * j * c / (i + j) ** 2,
+}
 
 
 def naive_tree(ids, x, method):
@@ -31,8 +44,7 @@ def naive_tree(ids, x, method):
             da = d[tuple(sorted((a, m)))]
             db = d[tuple(sorted((b, m)))]
             nm = len(clusters[m])
-            d[tuple(sorted((a, m)))] = float(cluster.lance_williams(method, np.array(da), np.array(db), c,
-                                                                    na, nb, np.array(nm)))
+            d[tuple(sorted((a, m)))] = UNION_DISTANCES[method](da, db, c, na, nb, nm)
         for key in [k for k in d if b in k]:
             del d[key]
         clusters[a] += clusters.pop(b)
@@ -73,20 +85,13 @@ def test_median_heights_can_fall():
     assert merges[1][3] < merges[0][3]
 
 
-def test_best_mapping_is_one_to_one_and_exact():
-    counts = {(1, "a"): 30, (2, "a"): 25, (2, "b"): 5, (3, "c"): 1}
-    assert _best_mapping([1, 2, 3], ["a", "b", "c"], counts) == ["a", "b", "c"]
-    rng = np.random.RandomState(1)
-    for _ in range(20):
-        k = rng.randint(1, 5)
-        labels = sorted(rng.choice(list("pqrst"), rng.randint(1, 5), replace=False))
-        cnt = {(c, lab): int(rng.randint(0, 5)) for c in range(1, k + 1) for lab in labels}
-        got = _best_mapping(list(range(1, k + 1)), labels, cnt)
-        opts = [list(p) + [None] * max(0, k - len(labels))
-                for p in itertools.permutations(labels, min(k, len(labels)))]
-        opts = {tuple(o2) for o in opts for o2 in itertools.permutations(o)} if k > len(labels) else {tuple(o) for o in opts}
-        best = max(sum(cnt.get((c + 1, m), 0) for c, m in enumerate(o) if m) for o in opts)
-        assert sum(cnt.get((c + 1, m), 0) for c, m in enumerate(got) if m) == best
+def test_clusters_are_matched_among_many_labels(spark):
+    # Cluster c agrees most with label c * 7 mod 25, and a little with the next one.
+    cells = [(run, c, f"v{(c * 7 + more) % 25:02d}", 9 - 5 * more) for run in (1, 2) for c in range(25) for more in (0, 1)]
+    got = match_from_contingency(spark.createDataFrame(cells, "run_id long, cluster int, label string, n long")).collect()
+    assert {tuple(r) for r in got} == {(run, c, f"v{c * 7 % 25:02d}", 9) for run in (1, 2) for c in range(25)}
+    few = spark.createDataFrame([(1, 1, "a", 3), (1, 2, "a", 3), (1, 3, "b", 1)], "run_id long, cluster int, label string, n long")
+    assert {tuple(r) for r in match_from_contingency(few).collect()} == {(1, 1, "a", 3), (1, 2, None, 0), (1, 3, "b", 1)}
 
 
 def _blobs(spark, lots=(1, 2), n=30, seed=5):

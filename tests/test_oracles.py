@@ -94,16 +94,14 @@ def test_classifiers_match_sql(spark, data_dir, fn, sql):
     compare(spark, os.path.join(data_dir, "sf0.01"), run, con_sql)
 
 
-def test_prediction_stream_sql_is_the_batch_answer(spark, data_dir):
-    from pyspark.sql import functions as F
-
-    from tessera.functions.cleaning import correct_flag, latest_predictions, utc_date
-    from tessera.sources.tables import read_table
-
-    def batch(spark, folder):
-        latest = latest_predictions(read_table(spark, folder, "predictions"))
-        return (latest.groupBy("classifier", utc_date("scored_at").alias("day"))
-                .agg(F.count(F.lit(1)).alias("n"), F.sum(correct_flag()).cast("long").alias("correct"))
-                .withColumn("accuracy", F.col("correct") / F.col("n")))
-
-    compare(spark, os.path.join(data_dir, "odd"), batch, prediction_accuracy.PREDICTION_ACCURACY_STREAM_SQL)
+def test_prediction_stream_equals_sql_over_the_whole_log(spark, data_dir, tmp_path):
+    def stream(spark, folder):
+        log = spark.read.parquet(os.path.join(folder, "predictions.parquet")).select(*prediction_accuracy.PREDICTION_SCHEMA.fieldNames())
+        source, state = str(tmp_path / "source"), str(tmp_path / "state")
+        # Later predictions arrive first, and the stream stops between the two parts.
+        for part in ("prediction_id % 2 = 1", "prediction_id % 2 = 0"):
+            log.where(part).orderBy("prediction_id", ascending=False).coalesce(1).write.mode("append").parquet(source)
+            prediction_accuracy.start_prediction_accuracy(spark, source, state, str(tmp_path / "checkpoint")).awaitTermination()
+        return prediction_accuracy.daily_accuracy(spark, state)
+
+    compare(spark, os.path.join(data_dir, "sf0.001"), stream, prediction_accuracy.PREDICTION_ACCURACY_STREAM_SQL)

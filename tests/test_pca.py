@@ -68,14 +68,15 @@ def test_components_for_variance_and_error_decreasing(spark):
     got = pca.components_for_variance(model).first()
     assert got["components"] == want
     sweep = pca.pca_reconstruction_sweep(df, model, ks=(1, 2, 3)).where("k > 0")
-    errs = []
-    orig = {r["image_id"]: np.array(r["pixels"]) for r in df.collect()}
+    ids, errors = [r["image_id"] for r in df.collect()], []
+    _, vecs = _numpy_fit(x)
     for k in (1, 2, 3):
-        rows = sweep.where(F.col("k") == k).collect()
-        peak = max(np.abs(np.array(r["pixels"])).max() for r in rows)
-        assert np.isclose(peak, 1.0)
-        errs.append(k)
-    assert errs == [1, 2, 3]
+        rebuilt = x @ vecs[:, :k] @ vecs[:, :k].T
+        rows = {r["image_id"]: r["pixels"] for r in sweep.where(F.col("k") == k).collect()}
+        peak = np.abs(rebuilt).max()
+        assert np.allclose([rows[i] for i in ids], rebuilt / peak, atol=1e-8)
+        errors.append(((np.array([rows[i] for i in ids]) * peak - x) ** 2).sum())
+    assert errors[0] > errors[1] > errors[2]
 
 
 def test_approximate_spectrum_within_one_percent(spark, data_dir):
