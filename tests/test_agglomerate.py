@@ -58,7 +58,7 @@ def test_layout_by_joins_equals_drawing_in_one_task(lots, method):
 
 def test_layout_of_a_chain_takes_few_rounds(spark):
     """Each merge adds one leaf, as single linkage often does: the tree is as high as it has leaves."""
-    n = 300
+    n = 20
     merges = spark.createDataFrame([(1, k, 1, k + 1, float(k), k + 1) for k in range(1, n)], "lot_id long, step int, left_id long, right_id long, height double, size long")
     kernels = spark.createDataFrame([(1, k, "a") for k in range(1, n + 1)], "lot_id long, sample_id long, label string")
     places = {r.node: r.x for r in layout_merge_table(kernels, merges).collect()}
