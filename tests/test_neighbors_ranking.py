@@ -1,4 +1,5 @@
 import os
+import tracemalloc
 
 import numpy as np
 from pyspark.sql import Window
@@ -68,6 +69,24 @@ def test_knn_keeps_ties_across_chunks(spark):
             assert r["rank"] == 1 + int((d < d[j]).sum())
 
 
+def test_knn_by_blocks_of_one_frame(spark):
+    x = np.random.RandomState(4).standard_normal((40, 8))
+    rows = spark.createDataFrame([(i, i % 3, v.tolist()) for i, v in enumerate(x)], "_id long, _label int, pixels array<double>")
+    got = neighbors.knn_join(rows.where("_id >= 30"), rows.where("_id < 30"), 4, d=8, budget_bytes=500).collect()
+    want = {(i, int(j)) for i in range(30, 40) for j in np.argsort(((x[:30] - x[i]) ** 2).sum(axis=1))[:4]}
+    assert {(r.test_id, r.train_id) for r in got} == want and len(got) == 40
+
+
+def test_nearest_rows_take_bounded_memory():
+    x = np.random.RandomState(5).standard_normal((20_000, 256))
+    tracemalloc.start()
+    found = list(neighbors._nearest_in_chunk(x[:300], x, 7))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [near[dist == 0].tolist() for _, near, dist in found] == [[i] for i in range(300)]
+    assert peak < 200 << 20
+
+
 def test_knn_vote_ties_to_smallest_label(spark):
     from tessera.operators.neighbors import vote
 
