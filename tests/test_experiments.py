@@ -2,6 +2,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from plain_classifiers import bayes, nearest_neighbours
 from tessera.operators.prep import load_clean_images, stratified_split
@@ -56,3 +57,18 @@ def test_single_experiments_agree_with_the_grid_calculation(clean, arrays):
         assert got["knn"][1] == pytest.approx((nearest_neighbours(a, labels, b) == actual).mean())
         assert got["naive_bayes"][1] == pytest.approx((bayes(a, labels, b) == actual).mean())
         assert min(accuracy for _, accuracy in got.values()) > 0.5
+
+
+def test_small_splits_are_classified_by_several_tasks(clean, monkeypatch):
+    parts = []
+
+    def classifier(name):
+        def predict(train, test, column, d):
+            parts.extend(rows.rdd.getNumPartitions() for rows in (train, test))
+            return test.select(F.col("_label").alias("actual"), F.col("_label").alias("predicted"))
+        return predict
+
+    monkeypatch.setattr(experiments, "_classifier", classifier)
+    split = experiments.prepared_split(clean, TRAIN, TEST, 1990)
+    assert [r.accuracy for r in experiments.compare_on(split, "pixels", 256, ("any",)).collect()] == [1.0]
+    assert min(parts) > 1
