@@ -41,8 +41,6 @@ PIECE_END = r"(?<=[aeinost0-5\p{IsCyrillic}]) (?=[a-d\p{IsCyrillic}0-5])"
 
 #: Characters from which a piece anchors two lines, and pieces to either side of its place in which it is looked for.
 ANCHOR, REACH = 20, 64
-#: Characters up to which a stretch without an anchor is compared; half of the words would have to differ to leave longer ones.
-STRETCH = 4000
 
 
 def normalised(line: Column) -> Column:
@@ -98,10 +96,9 @@ def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def stretch_distance(a: Column, b: Column, allowed: Column) -> Column:
-    """Edits between two stretches of text, or more than ``allowed``; very long ones count as wholly different."""
-    longest = F.greatest(F.length(a), F.length(b)).cast("long")
+    """Edits between two stretches of text, or more than ``allowed``."""
     # Beyond the limit the function gives -1, which wraps to a number that no line has as its length.
-    return F.when(longest > STRETCH, longest).otherwise(F.pmod(F.call_function("levenshtein", a, b, allowed).cast("long"), F.lit(1 << 40)))
+    return F.pmod(F.call_function("levenshtein", a, b, allowed).cast("long"), F.lit(1 << 40))
 
 
 def similar(share: float) -> Column:

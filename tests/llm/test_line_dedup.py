@@ -119,3 +119,10 @@ def test_no_line_of_the_tables_is_lost_altogether(spark, data_dir):
     assert len(left) == len(set(left)) and set(left) <= set(before)
     exact = len(before) - len(set(before))
     assert exact <= len(before) - len(left) < 2 * exact + 50
+
+
+def test_long_stretches_without_anchors_are_compared(spark):
+    line = " ".join("zyxw"[i % 4] * (2 + i % 5) for i in range(1500))
+    pairs = spark.createDataFrame([(1, line, line[:3000] + "q" + line[3001:]), (2, line, "q" * len(line))], "id long, line_a string, line_b string")
+    assert len(line) > 5000
+    assert {r.id: r.similar for r in pairs.select("id", line_dedup.similar(0.8).alias("similar")).collect()} == {1: True, 2: False}
