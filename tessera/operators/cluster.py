@@ -95,7 +95,7 @@ def linkage_tree(ids: np.ndarray, dist: np.ndarray, method: str) -> list[tuple[i
         others = active.copy()
         others[[i, j]] = False
         new = np.full(n, np.inf)
-        idx = np.nonzero(others)[0]
+        idx = np.flatnonzero(others)
         new[idx] = lance_williams(method, d[i, idx], d[j, idx], cval, size[i], size[j], size[idx])
         height = float(np.sqrt(max(cval, 0.0))) if method == "ward.D2" else cval
         merges.append((step, int(ids[i]), int(ids[j]), height, int(size[i] + size[j])))
@@ -107,21 +107,18 @@ def linkage_tree(ids: np.ndarray, dist: np.ndarray, method: str) -> list[tuple[i
         d[:, j] = np.inf
         rowmin[j] = np.inf
         # Rows whose cached neighbour was i or j are rescanned; others may only improve via i.
-        stale = np.nonzero(active & ((rowarg == i) | (rowarg == j)))[0]
-        stale = stale[stale != i]
+        lost = (rowarg == i) | (rowarg == j)
+        stale = np.flatnonzero(others & lost)
         if len(stale):
-            rowmin[stale] = d[stale].min(axis=1)
-            rowarg[stale] = d[stale].argmin(axis=1)
-        fresh = np.nonzero(others)[0]
-        fresh = np.setdiff1d(fresh, stale, assume_unique=True)
-        if len(fresh):
-            dv = d[fresh, i]
-            better = (dv < rowmin[fresh]) | ((dv == rowmin[fresh]) & (i < rowarg[fresh]))
-            rowmin[fresh[better]] = dv[better]
-            rowarg[fresh[better]] = i
-        if active[i] and others.any():
-            rowmin[i] = d[i].min()
-            rowarg[i] = int(d[i].argmin())
+            rows = d[stale]
+            rowarg[stale] = nearest = rows.argmin(axis=1)
+            rowmin[stale] = rows[np.arange(len(stale)), nearest]
+        better = others & ~lost & ((new < rowmin) | ((new == rowmin) & (i < rowarg)))
+        rowmin[better] = new[better]
+        rowarg[better] = i
+        if len(idx):
+            rowarg[i] = nearest = int(new.argmin())
+            rowmin[i] = new[nearest]
         else:
             rowmin[i] = np.inf
     return merges
@@ -287,6 +284,32 @@ def _hclust_cut_in_task(kernels: DataFrame, k: int, methods: tuple[str, ...]) ->
     return _lots(kernels).groupBy("lot_id").applyInPandas(run, CUT_SCHEMA)
 
 
+def cut_trees(kernels: DataFrame, trees: DataFrame, k: int = 3, methods: tuple[str, ...] = ("average",),
+              in_task_rows: int = IN_TASK_LOT_ROWS) -> DataFrame:
+    """The same as ``hclust_cut``, from the merge tables that ``hclust`` made of the ``kernels``."""
+    def run(lot: pd.DataFrame, merges: pd.DataFrame) -> pd.DataFrame:
+        ids = np.sort(lot["sample_id"].to_numpy())
+        steps = {method: list(rows.sort_values("step")[["step", "left_id", "right_id", "height", "size"]].itertuples(index=False, name=None))
+                 for method, rows in merges.groupby("method")}
+        out = []
+        for method in methods:
+            assignment = cut_merges(ids, steps.get(method, []), k)
+            out.extend((int(lot["lot_id"].iloc[0]), method, int(v), assignment[int(v)]) for v in ids)
+        return pd.DataFrame(out, columns=CUT_SCHEMA.fieldNames())
+
+    small, large = _large_lots(kernels, in_task_rows)
+    in_task = trees if large is None else trees.join(large.select("lot_id"), "lot_id", "left_anti")
+    cuts = (spread_groups(small.select("lot_id", "sample_id"), "lot_id").groupBy("lot_id")
+            .cogroup(spread_groups(in_task, "lot_id").groupBy("lot_id")).applyInPandas(run, CUT_SCHEMA))
+    if large is not None:
+        rows = kernels.join(large.select("lot_id"), "lot_id", "left_semi")
+        merges = cut_lineage(trees.join(large.select("lot_id"), "lot_id", "left_semi"))
+        for method in methods:
+            cuts = cuts.unionByName(cut_merge_table(rows, merges.where(F.col("method") == method).drop("method"), k)
+                                    .withColumn("method", F.lit(method)).select(*CUT_SCHEMA.fieldNames()))
+    return cuts
+
+
 def dendrogram_layout(kernels: DataFrame, method: str = "average", in_task_rows: int = IN_TASK_LOT_ROWS) -> DataFrame:
     """Place, height and label of every node of each lot's tree, as for drawing it."""
     def run(pdf: pd.DataFrame) -> pd.DataFrame:

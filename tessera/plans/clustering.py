@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.cleaning import LINKAGE_METHODS
-from tessera.operators.cluster import hclust, hclust_cut, kmeans_by_lot
+from tessera.operators.cluster import cut_trees, hclust, hclust_cut, kmeans_by_lot
 from tessera.operators.metrics import match_from_contingency
 from tessera.operators.prep import load_clean_kernels
 from tessera.operators.views import bin_expr
-from tessera.session import scratch_path
+from tessera.session import scratch_path, write_and_read
 
 
 def matched_labels(assignment: DataFrame, kernels: DataFrame, keys: list[str]) -> DataFrame:
@@ -73,8 +73,8 @@ def run_kmeans_report(spark: SparkSession, folder: str) -> DataFrame:
 def kernel_clustering_study(kernels: DataFrame, out_dir: str, k: int = 3, seed: int = 1990) -> DataFrame:
     """k-means and all eight linkages per lot, matched and scored; trees, assignments,
     confusion counts and the accuracy table are written under ``out_dir``."""
-    hclust(kernels, LINKAGE_METHODS).write.mode("overwrite").parquet(os.path.join(out_dir, "trees"))
-    cuts = hclust_cut(kernels, k, LINKAGE_METHODS)
+    trees = write_and_read(hclust(kernels, LINKAGE_METHODS), os.path.join(out_dir, "trees"))
+    cuts = cut_trees(kernels, trees, k, LINKAGE_METHODS)
     km = kmeans_by_lot(kernels, k, seed=seed).withColumn("method", F.lit("kmeans"))
     assignment = cuts.unionByName(km.select("lot_id", "method", "sample_id", "cluster"))
     assignment.write.mode("overwrite").parquet(os.path.join(out_dir, "assignments"))

@@ -41,6 +41,15 @@ def test_rounds_cut_matches_sequential_cut(lots):
     assert len(rnd) == 21
 
 
+@pytest.mark.parametrize("in_task_rows", [0, 8, 10**6])
+def test_stored_trees_are_cut_like_new_ones(lots, in_task_rows):
+    methods = ("complete", "ward.D2")
+    trees = cluster.hclust(lots, methods, in_task_rows=10**6)
+    new = cluster.hclust_cut(lots, 3, methods, in_task_rows=10**6)
+    got = cluster.cut_trees(lots, trees, 3, methods, in_task_rows=in_task_rows)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, new.collect())) and got.count() == 2 * 21
+
+
 def test_only_large_lots_take_rounds(lots):
     mixed = cluster.hclust(lots, ("average",), in_task_rows=8).orderBy("lot_id", "step").collect()
     seq = cluster.hclust(lots, ("average",), in_task_rows=10**6).orderBy("lot_id", "step").collect()
