@@ -47,7 +47,8 @@ def confusion_counts(matched: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def compare_linkages(kernels: DataFrame, k: int = 3, methods: tuple[str, ...] = LINKAGE_METHODS) -> DataFrame:
-    cuts = hclust_cut(kernels, k, methods)
+    # Stored, as several steps read the cuts and would each make the trees again.
+    cuts = write_and_read(hclust_cut(kernels, k, methods), scratch_path(kernels.sparkSession, "linkage-cuts"))
     matched = matched_labels(cuts, kernels, ["lot_id", "method"])
     base = cuts.select("lot_id", "method").distinct()
     return matched_accuracy(matched, ["lot_id", "method"], base)

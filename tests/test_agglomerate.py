@@ -6,6 +6,7 @@ import pytest
 from tessera.functions.cleaning import LINKAGE_METHODS
 from tessera.operators import cluster
 from tessera.operators.tree_layout import layout_merge_table
+from tessera.plans.clustering import compare_linkages
 
 
 @pytest.fixture(scope="module")
@@ -50,6 +51,13 @@ def test_stored_trees_are_cut_like_new_ones(lots, in_task_rows):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, new.collect())) and got.count() == 2 * 21
 
 
+def test_comparing_linkages_makes_each_tree_once(lots):
+    """What is left to run reads the stored cuts; no step makes trees again."""
+    makes_trees = lambda df: "run(lot_id" in df._jdf.queryExecution().toString()
+    result = compare_linkages(lots, 3, ("average",))
+    assert makes_trees(cluster.hclust_cut(lots)) and not makes_trees(result) and result.count() == 3
+
+
 def test_only_large_lots_take_rounds(lots):
     mixed = cluster.hclust(lots, ("average",), in_task_rows=8).orderBy("lot_id", "step").collect()
     seq = cluster.hclust(lots, ("average",), in_task_rows=10**6).orderBy("lot_id", "step").collect()
