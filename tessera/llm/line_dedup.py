@@ -11,14 +11,16 @@ of ten words, so lines with a single edit would mostly not meet on blocks of its
 
 First each line is compared with the one that most of its blocks point to. After that, only lines in
 different groups are compared: no link between groups is lost, and a crowd of copies does not cost its
-square. Everything runs as built-in expressions, joins, windows and aggregates.
+square. Joins, windows and aggregates bring lines together; the pairs left are compared in batches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from itertools import combinations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,11 +38,8 @@ SHORT_LINE, WORD_SHARE = 8, 0.3
 HALVED = 20
 #: Keys of lines that meet others (8 bytes each) that are sent to every task; more are joined by shuffling.
 BROADCAST_KEYS = 2_000_000
-#: Places where lines are cut into pieces to be compared, about every eighth word.
-PIECE_END = r"(?<=[aeinost0-5\p{IsCyrillic}]) (?=[a-d\p{IsCyrillic}0-5])"
-
-#: Characters from which a piece anchors two lines, and pieces to either side of its place in which it is looked for.
-ANCHOR, REACH = 20, 64
+#: Codes that runs of three characters are hashed to, to bound the edits between two lines.
+GRAM_CODES = 4096
 
 
 def normalised(line: Column) -> Column:
@@ -86,68 +85,86 @@ def line_meetings(lines: DataFrame) -> DataFrame:
     together = Window.partitionBy("meeting")
     # An inner explode would push a filter on the meetings into every step that makes them.
     rows = with_meetings(lines).select("key", F.explode_outer("meetings").alias("meeting")).where("meeting is not null")
-    return rows.repartition(shuffle_partitions(rows.sparkSession), "meeting").dropDuplicates(["meeting", "key"]).withColumns(
-        {"first": F.min("key").over(together), "n": F.count("*").over(together)}).where("n > 1").drop("n")
+    return rows.repartition(shuffle_partitions(rows.sparkSession), "meeting").withColumns(
+        {"first": F.min("key").over(together), "last": F.max("key").over(together)}).where("first < last").drop("last").dropDuplicates(["meeting", "key"])
 
 
-def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, where filters would compute ``value`` again at each of its places in ``use``."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
+def allowed_edits(a: Column, b: Column, share: float) -> Column:
+    """Edits up to which lines of the lengths ``a`` and ``b`` have an edit similarity of at least ``share``."""
+    return F.floor((1 - share) * F.greatest(a, b) + 1e-9).cast("int")
 
 
-def stretch_distance(a: Column, b: Column, allowed: Column) -> Column:
-    """Edits between two stretches of text, or more than ``allowed``."""
-    # Beyond the limit the function gives -1, which wraps to a number that no line has as its length.
-    return F.pmod(F.call_function("levenshtein", a, b, allowed).cast("long"), F.lit(1 << 40))
+def gram_counts(text: str) -> np.ndarray:
+    """How often a text has each run of three characters, by a hash of the run."""
+    codes = np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32)
+    return np.bincount((codes[2:] * 961 + codes[1:-1] * 31 + codes[:-2]) % GRAM_CODES, minlength=GRAM_CODES)
 
 
-def similar(share: float) -> Column:
-    """Whether ``line_a`` and ``line_b`` have an edit similarity of at least ``share``.
+def within_edits(a: str, b: str, most: int) -> bool:
+    """Whether at most ``most`` edits turn ``a`` into ``b``.
 
-    Pieces of some words that both lines have at about the same place anchor them to each other, and the
-    edits between anchors are added up, so the time grows with the length of the lines and not its square.
+    Most pairs are settled by a bound: words that differ place by place give one from above, and runs of three
+    characters one from below, as an edit takes away and adds three at most. The others take the exact distance,
+    a column of its table at a time, held in the bits of two numbers (Myers, 1999).
     """
-    most = F.floor((1 - share) * F.greatest(F.length("line_a"), F.length("line_b")) + 1e-9).cast("int")
-    text = lambda pieces, start, n: F.array_join(F.slice(pieces, start + 1, n), " ")
-
-    def edits(lines: Column) -> Column:
-        a, b, allowed = lines["a"], lines["b"], lines["allowed"]
-        state = lambda seen, start, at, cost: F.struct(seen.alias("seen"), start.alias("start"), at.alias("at"), cost.alias("cost"))
+    if abs(len(a) - len(b)) > most:
+        return False
+    x, y = a.split(" "), b.split(" ")
+    if len(x) == len(y) and sum(max(len(v), len(w)) for v, w in zip(x, y) if v != w) <= most:
+        return True
+    if np.abs(gram_counts(a) - gram_counts(b)).sum() > 6 * most:
+        return False
+    start = next((i for i, (v, w) in enumerate(zip(x, y)) if v != w), min(len(x), len(y)))
+    x, y = x[start:], y[start:]
+    end = next((i for i, (v, w) in enumerate(zip(reversed(x), reversed(y))) if v != w), min(len(x), len(y)))
+    x, y = x[:len(x) - end], y[:len(y) - end]
+    a, b = " ".join(x), " ".join(y)
+    if not a or not b:
+        # Words that only one line has also take the space next to them.
+        return len(a or b) + (bool(x) != bool(y)) <= most
+    places: dict[str, int] = {}
+    for i, char in enumerate(a):
+        places[char] = places.get(char, 0) | 1 << i
+    every, last = (1 << len(a)) - 1, len(a) - 1
+    up, down, edits = every, 0, len(a)
+    for left, char in zip(range(len(b) - 1, -1, -1), b):
+        same = places.get(char, 0)
+        across = (((same & up) + up) ^ up) | same
+        more, less = down | (every & ~(across | up)), up & across
+        edits += (more >> last & 1) - (less >> last & 1)
+        if edits - left > most:
+            return False
+        more, same = more << 1 | 1, same | down
+        up, down = (less << 1 | ~(same | more)) & every, more & same & every
+    return edits <= most
 
-        def step(s: Column, piece: Column) -> Column:
-            """``s``: pieces of ``a`` seen, pieces of either line before the open stretch, and edits before it."""
-            # The longer a stretch is open, the further on its end is looked for.
-            ahead = F.greatest(s["seen"] - s["start"] - REACH, F.lit(0))
-            found = F.array_position(F.slice(b, s["at"] + ahead + 1, 2 * REACH), piece)
-            place = F.when((s["cost"] <= allowed) & (F.length(piece) >= ANCHOR) & (found > 0), found + ahead).otherwise(0)
-            seen = s["seen"] + 1
-            return computed_once(place.cast("int"), lambda k: F.when(k > 0, state(
-                seen, seen, s["at"] + k, s["cost"] + stretch_distance(text(a, s["start"], s["seen"] - s["start"]), text(b, s["at"], k - 1), allowed))
-            ).otherwise(state(seen, s["start"], s["at"], s["cost"])))
 
-        return F.aggregate(a, state(F.lit(0), F.lit(0), F.lit(0), F.lit(0).cast("long")), step, lambda s: F.when(s["cost"] > allowed, s["cost"]).otherwise(
-            s["cost"] + stretch_distance(text(a, s["start"], F.size(a) - s["start"]), text(b, s["at"], F.size(b) - s["at"]), allowed)))
+def similar(share: float) -> Column:
+    """Whether ``line_a`` and ``line_b`` have an edit similarity of at least ``share``."""
+    @F.pandas_udf("boolean")
+    def alike(a: pd.Series, b: pd.Series, most: pd.Series) -> pd.Series:
+        return pd.Series([within_edits(*pair) for pair in zip(a, b, most)], dtype="bool")
 
-    pieces = F.struct(F.split("line_a", PIECE_END).alias("a"), F.split("line_b", PIECE_END).alias("b"), most.alias("allowed"))
-    return F.when(F.abs(F.length("line_a") - F.length("line_b")) > most, False).otherwise(computed_once(pieces, edits) <= most)
+    return alike("line_a", "line_b", allowed_edits(F.length("line_a"), F.length("line_b"), share))
 
 
-def candidates_between(met: DataFrame, groups: DataFrame) -> DataFrame:
-    """All pairs of lines ``a``, ``b`` that meet and are in different groups, ``group_a`` and ``group_b``.
+def pairs_between(members: DataFrame, share: float) -> DataFrame:
+    """Pairs ``a``, ``b`` of ``members`` that meet, near enough in length, and their different groups ``low`` and ``high``.
 
-    The lines of a meeting's largest group are not held against each other, so a crowd of copies
+    The members of a meeting's largest group are not held against each other, so a crowd of copies
     costs its size times the number of strangers in it.
     """
-    placed = met.select("meeting", "key").join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn(
-        "group", F.coalesce("root", "key")).drop("root")
-    largest = placed.groupBy("meeting", "group").agg(F.count("*").alias("n")).groupBy("meeting").agg(
+    largest = members.groupBy("meeting", "group").agg(F.count("*").alias("n")).groupBy("meeting").agg(
         F.max(F.struct("n", "group")).alias("largest"), F.count("*").alias("groups")).where("groups > 1")
-    mixed = placed.join(largest.select("meeting", F.col("largest.group").alias("largest")), "meeting")
-    other = mixed.select("meeting", *[F.col(c).alias(f"other_{c}") for c in ("key", "group")])
-    pairs = mixed.where("group != largest").join(other, "meeting").where("group != other_group")
-    ends = F.array_sort(F.array(F.struct("key", "group"), F.struct(F.col("other_key").alias("key"), F.col("other_group").alias("group"))))
-    return pairs.select(ends.alias("ends")).select(*[F.get("ends", F.lit(n))[field].alias(name) for n, field, name in (
-        (0, "key", "a"), (1, "key", "b"), (0, "group", "group_a"), (1, "group", "group_b"))]).distinct()
+    mixed = members.join(largest.select("meeting", F.col("largest.group").alias("largest")), "meeting")
+    one, other = mixed.where("group != largest").alias("one"), mixed.alias("other")
+    lengths = F.col("one.length"), F.col("other.length")
+    # Two lines outside the largest group would come up from both sides.
+    once = (F.col("other.group") == F.col("other.largest")) | (F.col("one.group") < F.col("other.group"))
+    near = F.abs(lengths[0] - lengths[1]) <= allowed_edits(*lengths, share)
+    pairs = one.join(other, (F.col("one.meeting") == F.col("other.meeting")) & (F.col("one.group") != F.col("other.group")) & once & near)
+    return pairs.select(*[side(f"one.{column}", f"other.{column}").alias(name) for side, column, name in (
+        (F.least, "key", "a"), (F.greatest, "key", "b"), (F.least, "group", "low"), (F.greatest, "group", "high"))]).distinct()
 
 
 def verified(pairs: DataFrame, texts: DataFrame, share: float) -> DataFrame:
@@ -160,26 +177,29 @@ def similar_lines(lines: DataFrame, share: float) -> DataFrame:
     """Links ``a``, ``b`` that connect the keys of all ``lines`` (``key``, ``line``) that meet and are similar.
 
     Lines are compared only where that can still join two groups: each with the line that most of its
-    meetings begin with at first, then one pair for every two groups with candidates between them, then
-    all candidates left.
+    meetings begin with at first, then one pair for every two groups that meet,
+    then all lines that meet and are still in different groups.
     """
     met = stored(line_meetings(lines), "line-meetings")
     wanted = stored(met.select("key").distinct(), "met-lines")
     if wanted.count() <= BROADCAST_KEYS:
         wanted = F.broadcast(wanted)
     texts = stored(lines.select("key", "line").join(wanted, "key", "left_semi").dropDuplicates(["key"]), "met-line-texts")
+    lengths = texts.select("key", F.length("line").alias("length"))
+
+    def members(links: DataFrame) -> DataFrame:
+        grouped = lengths.join(connected_groups(links, "a", "b").withColumnRenamed("node", "key"), "key", "left")
+        return met.select("meeting", "key").join(grouped.select("key", "length", F.coalesce("root", "key").alias("group")), "key")
+
     closest = met.where("key != first").groupBy("key", "first").agg(F.count("*").alias("n")).groupBy("key").agg(F.max(F.struct("n", "first")).alias("best"))
-    links = stored(verified(closest.select(F.col("key").alias("a"), F.col("best.first").alias("b")), texts, share), "closest-links")
-    between = stored(candidates_between(met, connected_groups(links, "a", "b")), "candidates-between")
-    sides = F.least("group_a", "group_b"), F.greatest("group_a", "group_b")
-    single = between.groupBy(*sides).agg(F.min(F.struct(*between.columns)).alias("pair")).select("pair.*")
-    joining = stored(verified(single, texts, share), "joining-links")
-    merged = connected_groups(joining, "group_a", "group_b")
-    left = between
-    for side in ("group_a", "group_b"):
-        left = left.join(merged.withColumnRenamed("node", side), side, "left").withColumn(side, F.coalesce("root", side)).drop("root")
-    last = verified(left.where("group_a != group_b").select("a", "b"), texts, share)
-    return links.unionByName(joining.select("a", "b")).unionByName(last)
+    tried = closest.select(F.least("key", "best.first").alias("a"), F.greatest("key", "best.first").alias("b")).distinct()
+    links = stored(verified(tried, texts, share), "closest-links")
+    least = members(links).groupBy("meeting", "group").agg(F.min(F.struct("key", "length")).alias("least")).select("meeting", "group", "least.*")
+    between = pairs_between(least, share).join(tried, ["a", "b"], "left_anti")
+    single = stored(between.groupBy("low", "high").agg(F.min(F.struct("a", "b")).alias("pair")).select("pair.*"), "single-pairs")
+    links = stored(links.unionByName(verified(single, texts, share)), "joining-links")
+    left = pairs_between(members(links), share).select("a", "b").join(tried, ["a", "b"], "left_anti").join(single, ["a", "b"], "left_anti")
+    return links.unionByName(verified(stored(left, "pairs-left"), texts, share))
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", share: float = 0.8) -> DataFrame:

@@ -126,3 +126,25 @@ def test_long_stretches_without_anchors_are_compared(spark):
     pairs = spark.createDataFrame([(1, line, line[:3000] + "q" + line[3001:]), (2, line, "q" * len(line))], "id long, line_a string, line_b string")
     assert len(line) > 5000
     assert {r.id: r.similar for r in pairs.select("id", line_dedup.similar(0.8).alias("similar")).collect()} == {1: True, 2: False}
+
+
+def test_a_passage_that_a_line_repeats_does_not_hide_a_single_edit(spark):
+    passage, words = "a" + "z" * 22 + "e", "ate bone cat done " * 8
+    line = f"{words[:18]}{passage} {words}{passage} dot"
+    edited = line.replace("zz", "zq", 1)
+    assert compared(spark, [(line, edited), (line, "bit " + edited), (line, line[::-1])]) == [True, True, False]
+
+
+def test_edits_are_counted_exactly():
+    """Made-up texts of few letters, with spaces anywhere, up to a few edits apart."""
+    rng, seen = random.Random(3), set()
+    for _ in range(3000):
+        a = "".join(rng.choice("ab c") for _ in range(rng.randint(0, 14)))
+        b = list(a)
+        for _ in range(rng.randint(0, 5)):
+            at = rng.randint(0, len(b))
+            b[at:at + rng.randint(0, 1)] = rng.choice(["", "a", "c", " "])
+        b, most = "".join(b), rng.randint(0, 6)
+        seen.add(edit_distance(a, b) <= most)
+        assert line_dedup.within_edits(a, b, most) == (edit_distance(a, b) <= most), (a, b, most)
+    assert seen == {True, False}
