@@ -8,18 +8,21 @@ from pyspark.sql import functions as F
 from tessera.llm.storage import stored
 
 
-def _hang_on_least(edges: DataFrame, larger_only: bool) -> DataFrame:
-    """Link the neighbours of every node to the least node among them and itself."""
+#: Links up to which the least neighbours of all nodes (16 bytes each) are sent to every task instead of being joined by shuffling.
+BROADCAST_LINKS = 1_000_000
+
+
+def _hang_on_least(edges: DataFrame, larger_only: bool, small: bool) -> DataFrame:
+    """Link the neighbours of every node to the least node among them and itself; links may repeat."""
     if larger_only:
         edges = edges.unionByName(edges.select(F.col("low").alias("high"), F.col("high").alias("low")))
     least = edges.groupBy("high").agg(F.min("low").alias("least"))
-    met = edges.join(least.withColumn("least", F.least("least", "high")), "high")
+    nearest = least.withColumn("least", F.least("least", "high"))
+    met = edges.join(F.broadcast(nearest) if small else nearest, "high")
     if larger_only:
-        moved = met.where("low > high").select(F.col("low").alias("high"), F.col("least").alias("low"))
-    else:
-        moved = met.where("low > least").select(F.col("low").alias("high"), F.col("least").alias("low")).unionByName(
-            least.select("high", F.col("least").alias("low")))
-    return moved.distinct()
+        return met.where("low > high").select(F.col("low").alias("high"), F.col("least").alias("low"))
+    return met.where("low > least").select(F.col("low").alias("high"), F.col("least").alias("low")).unionByName(
+        least.select("high", F.col("least").alias("low")))
 
 
 def connected_groups(links: DataFrame, a: str, b: str) -> DataFrame:
@@ -37,5 +40,6 @@ def connected_groups(links: DataFrame, a: str, b: str) -> DataFrame:
         if now == mark or not now[0]:
             return edges.select(F.col("high").alias("node"), F.col("low").alias("root")).unionByName(
                 edges.select(F.col("low").alias("node"), F.col("low").alias("root")).distinct())
-        mark = now
-        edges = stored(_hang_on_least(_hang_on_least(edges, True), False), "links")
+        mark, small = now, now[0] <= BROADCAST_LINKS
+        met = _hang_on_least(edges, True, small)
+        edges = stored(_hang_on_least(met if small else met.distinct(), False, small).distinct(), "links")

@@ -11,16 +11,13 @@ of ten words, so lines with a single edit would mostly not meet on blocks of its
 
 First each line is compared with the one that most of its blocks point to. After that, only lines in
 different groups are compared: no link between groups is lost, and a crowd of copies does not cost its
-square. Joins, windows and aggregates bring lines together; the pairs left are compared in batches.
+square. All steps are joins, windows, aggregates and built-in functions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from itertools import combinations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,8 +35,6 @@ SHORT_LINE, WORD_SHARE = 8, 0.3
 HALVED = 20
 #: Keys of lines that meet others (8 bytes each) that are sent to every task; more are joined by shuffling.
 BROADCAST_KEYS = 2_000_000
-#: Codes that runs of three characters are hashed to, to bound the edits between two lines.
-GRAM_CODES = 4096
 
 
 def normalised(line: Column) -> Column:
@@ -49,35 +44,43 @@ def normalised(line: Column) -> Column:
 
 def with_meetings(lines: DataFrame) -> DataFrame:
     """``lines`` with ``meetings``: numbers of which similar lines are likely to have some in common."""
-    words = F.array_distinct(F.split("line", " "))
-    hashes = F.transform(F.filter("_words", lambda w: F.length(w) >= LONG_WORD), lambda w: F.xxhash64(w))
+    long_words = F.transform(F.filter(F.split("line", " "), lambda w: F.length(w) >= LONG_WORD), lambda w: F.xxhash64(w))
     # Between the places of two bounds among the sorted hashes lie the words of a block.
-    placed = F.sort_array(F.concat("_hashes", F.array(*[F.lit(b) for b in BOUNDS])))
-    places = F.array(*[F.array_position("_placed", F.lit(b)).cast("int") for b in BOUNDS])
-
-    place = lambda i: F.get("_places", F.lit(i))
-
-    def codes(width: int) -> Column:
-        return F.array(*[F.xxhash64(F.slice("_placed", place(i) + 1, place(i + width) - place(i) - 1)) for i in range(0, BLOCKS, width)])
-
-    def pairs(column: str, width: int, chosen: Iterable[tuple[int, int]], least: int) -> Column:
-        size = lambda i: place((i + 1) * width) - place(i * width) - width
-        return F.array(*[F.when(size(i) + size(j) >= least, F.xxhash64(F.get(column, F.lit(i)), F.get(column, F.lit(j)))) for i, j in chosen])
-
-    halved = pairs("_large", 2, combinations(range(BLOCKS // 2), 2), FEW_WORDS)
-    whole = pairs("_small", 1, [(i, (i + 1) % BLOCKS) for i in range(BLOCKS)], MORE_WORDS)
-    none, n = F.array().cast("array<bigint>"), F.size("_hashes")
-    # Lines about the limit have both kinds, as an edit may move them across it.
-    is_halved, is_whole = (n <= HALVED + 1) & (F.size("_words") > SHORT_LINE - 2), n >= HALVED
-    blocks = F.concat(F.when(is_halved, halved).otherwise(none), F.when(is_whole, whole).otherwise(none))
+    placed = F.sort_array(F.concat("_hashes", F.lit(BOUNDS)))
+    places = F.transform(F.lit(BOUNDS), lambda bound: F.array_position("_placed", bound).cast("int"))
+    n, none = F.size("_hashes"), F.array().cast("array<bigint>")
+    # Only lines with few long words can have few words in all.
+    words = F.when(n <= SHORT_LINE, F.array_distinct(F.split("line", " ")))
+
+    def block(i: Column | int, width: Column | int) -> tuple[Column, Column]:
+        """Hash and number of the words in ``width`` blocks from ``i`` on."""
+        start, end = (F.get("_places", at if isinstance(at, Column) else F.lit(at)) for at in (i, i + width))
+        return F.xxhash64(F.slice("_placed", start + 1, end - start - 1)), end - start - width
+
+    def neighbours(i: Column) -> Column:
+        code, size = block(i, 2)
+        return F.when(size >= MORE_WORDS, code)
+
+    def pair(ij: Column) -> Column:
+        one, other = (F.get("_large", F.get(ij, F.lit(k))) for k in (0, 1))
+        return F.when(one["n"] + other["n"] >= FEW_WORDS, F.xxhash64(one["code"], other["code"]))
+
+    # Loops over blocks keep the plan and the code compiled for it small.
+    large = F.transform(F.lit(list(range(0, BLOCKS, 2))), lambda i: F.struct(*[c.alias(name) for c, name in zip(block(i, 2), ("code", "n"))]))
+    halved = F.transform(F.lit([list(ij) for ij in combinations(range(BLOCKS // 2), 2)]), pair)
+    (last, n_last), (first, n_first) = block(BLOCKS - 1, 1), block(0, 1)
+    whole = F.concat(F.transform(F.lit(list(range(BLOCKS - 1))), neighbours), F.array(F.when(n_last + n_first >= MORE_WORDS, F.xxhash64(last, first))))
     every = F.aggregate("_words", F.lit(0).cast("long"), lambda code, w: code.bitwiseXOR(F.xxhash64(w)))
     spare = F.filter("_words", lambda w: F.length(w) <= WORD_SHARE * F.length("line"))
     rests = F.concat(F.array("_every"), F.transform(spare, lambda w: F.xxhash64(w).bitwiseXOR(F.col("_every"))))
-    return (lines.withColumn("_words", words).withColumn("_hashes", hashes).withColumn("_placed", placed).withColumn("_places", places)
-            .withColumn("_large", F.when(is_halved, codes(2))).withColumn("_small", F.when(is_whole, codes(1)))
+    # Lines about the limit have both kinds of pairs, as an edit may move them across it.
+    is_halved = (n <= HALVED + 1) & F.coalesce(F.size("_words") > SHORT_LINE - 2, F.lit(True))
+    parts = F.when(F.col("_large").isNotNull(), halved), F.when(n >= HALVED, whole), F.when(F.col("_every").isNotNull(), rests)
+    return (lines.withColumn("_hashes", F.array_distinct(long_words)).withColumn("_placed", placed).withColumn("_places", places)
+            .withColumn("_words", words).withColumn("_large", F.when(is_halved, large))
             .withColumn("_every", F.when(F.size("_words") <= SHORT_LINE, every))
-            .withColumn("meetings", F.array_compact(F.concat(blocks, F.when(F.col("_every").isNotNull(), rests).otherwise(none))))
-            .drop("_words", "_hashes", "_placed", "_places", "_large", "_small", "_every"))
+            .withColumn("meetings", F.array_compact(F.concat(*[F.coalesce(part, none) for part in parts])))
+            .drop("_words", "_hashes", "_placed", "_places", "_large", "_every"))
 
 
 def line_meetings(lines: DataFrame) -> DataFrame:
@@ -94,58 +97,29 @@ def allowed_edits(a: Column, b: Column, share: float) -> Column:
     return F.floor((1 - share) * F.greatest(a, b) + 1e-9).cast("int")
 
 
-def gram_counts(text: str) -> np.ndarray:
-    """How often a text has each run of three characters, by a hash of the run."""
-    codes = np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32)
-    return np.bincount((codes[2:] * 961 + codes[1:-1] * 31 + codes[:-2]) % GRAM_CODES, minlength=GRAM_CODES)
+def replaced_characters(a: Column, b: Column) -> Column:
+    """Edits that turn the words ``a`` into the words ``b`` place by place: the least number or more."""
+    def edits(v: Column, w: Column) -> Column:
+        # Words that only one text has also take the space next to them.
+        return F.when(v == w, 0).otherwise(F.greatest(F.length(v), F.length(w)) + F.when(v.isNull() | w.isNull(), 1).otherwise(0))
 
+    return F.aggregate(F.zip_with(a, b, edits), F.lit(0), lambda total, n: total + n)
 
-def within_edits(a: str, b: str, most: int) -> bool:
-    """Whether at most ``most`` edits turn ``a`` into ``b``.
 
-    Most pairs are settled by a bound: words that differ place by place give one from above, and runs of three
-    characters one from below, as an edit takes away and adds three at most. The others take the exact distance,
-    a column of its table at a time, held in the bits of two numbers (Myers, 1999).
+def within_edits(a: Column, b: Column, most: Column) -> Column:
+    """Whether at most ``most`` edits turn the text ``a`` into ``b``.
+
+    Words compared place by place, from the start or from the end, settle most copies; the others take the exact distance.
     """
-    if abs(len(a) - len(b)) > most:
-        return False
-    x, y = a.split(" "), b.split(" ")
-    if len(x) == len(y) and sum(max(len(v), len(w)) for v, w in zip(x, y) if v != w) <= most:
-        return True
-    if np.abs(gram_counts(a) - gram_counts(b)).sum() > 6 * most:
-        return False
-    start = next((i for i, (v, w) in enumerate(zip(x, y)) if v != w), min(len(x), len(y)))
-    x, y = x[start:], y[start:]
-    end = next((i for i, (v, w) in enumerate(zip(reversed(x), reversed(y))) if v != w), min(len(x), len(y)))
-    x, y = x[:len(x) - end], y[:len(y) - end]
-    a, b = " ".join(x), " ".join(y)
-    if not a or not b:
-        # Words that only one line has also take the space next to them.
-        return len(a or b) + (bool(x) != bool(y)) <= most
-    places: dict[str, int] = {}
-    for i, char in enumerate(a):
-        places[char] = places.get(char, 0) | 1 << i
-    every, last = (1 << len(a)) - 1, len(a) - 1
-    up, down, edits = every, 0, len(a)
-    for left, char in zip(range(len(b) - 1, -1, -1), b):
-        same = places.get(char, 0)
-        across = (((same & up) + up) ^ up) | same
-        more, less = down | (every & ~(across | up)), up & across
-        edits += (more >> last & 1) - (less >> last & 1)
-        if edits - left > most:
-            return False
-        more, same = more << 1 | 1, same | down
-        up, down = (less << 1 | ~(same | more)) & every, more & same & every
-    return edits <= most
+    one, other = F.split(a, " "), F.split(b, " ")
+    return (F.when(F.abs(F.length(a) - F.length(b)) > most, False).when(replaced_characters(one, other) <= most, True)
+            .when(replaced_characters(F.reverse(one), F.reverse(other)) <= most, True)
+            .otherwise(F.call_function("levenshtein", a, b, most) >= 0))
 
 
 def similar(share: float) -> Column:
     """Whether ``line_a`` and ``line_b`` have an edit similarity of at least ``share``."""
-    @F.pandas_udf("boolean")
-    def alike(a: pd.Series, b: pd.Series, most: pd.Series) -> pd.Series:
-        return pd.Series([within_edits(*pair) for pair in zip(a, b, most)], dtype="bool")
-
-    return alike("line_a", "line_b", allowed_edits(F.length("line_a"), F.length("line_b"), share))
+    return within_edits(F.col("line_a"), F.col("line_b"), allowed_edits(F.length("line_a"), F.length("line_b"), share))
 
 
 def pairs_between(members: DataFrame, share: float) -> DataFrame:
@@ -187,19 +161,22 @@ def similar_lines(lines: DataFrame, share: float) -> DataFrame:
     texts = stored(lines.select("key", "line").join(wanted, "key", "left_semi").dropDuplicates(["key"]), "met-line-texts")
     lengths = texts.select("key", F.length("line").alias("length"))
 
-    def members(links: DataFrame) -> DataFrame:
-        grouped = lengths.join(connected_groups(links, "a", "b").withColumnRenamed("node", "key"), "key", "left")
+    def members(groups: DataFrame) -> DataFrame:
+        grouped = lengths.join(groups.withColumnRenamed("node", "key"), "key", "left")
         return met.select("meeting", "key").join(grouped.select("key", "length", F.coalesce("root", "key").alias("group")), "key")
 
+    def grown(groups: DataFrame, links: DataFrame) -> DataFrame:
+        return groups.where("node != root").select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(links)
+
     closest = met.where("key != first").groupBy("key", "first").agg(F.count("*").alias("n")).groupBy("key").agg(F.max(F.struct("n", "first")).alias("best"))
-    tried = closest.select(F.least("key", "best.first").alias("a"), F.greatest("key", "best.first").alias("b")).distinct()
-    links = stored(verified(tried, texts, share), "closest-links")
-    least = members(links).groupBy("meeting", "group").agg(F.min(F.struct("key", "length")).alias("least")).select("meeting", "group", "least.*")
+    tried = stored(closest.select(F.least("key", "best.first").alias("a"), F.greatest("key", "best.first").alias("b")).distinct(), "closest-pairs")
+    groups = connected_groups(verified(tried, texts, share), "a", "b")
+    least = members(groups).groupBy("meeting", "group").agg(F.min(F.struct("key", "length")).alias("least")).select("meeting", "group", "least.*")
     between = pairs_between(least, share).join(tried, ["a", "b"], "left_anti")
     single = stored(between.groupBy("low", "high").agg(F.min(F.struct("a", "b")).alias("pair")).select("pair.*"), "single-pairs")
-    links = stored(links.unionByName(verified(single, texts, share)), "joining-links")
-    left = pairs_between(members(links), share).select("a", "b").join(tried, ["a", "b"], "left_anti").join(single, ["a", "b"], "left_anti")
-    return links.unionByName(verified(stored(left, "pairs-left"), texts, share))
+    groups = connected_groups(grown(groups, verified(single, texts, share)), "a", "b")
+    left = pairs_between(members(groups), share).select("a", "b").join(tried, ["a", "b"], "left_anti").join(single, ["a", "b"], "left_anti")
+    return grown(groups, verified(stored(left, "pairs-left"), texts, share))
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", share: float = 0.8) -> DataFrame:

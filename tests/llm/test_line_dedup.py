@@ -4,6 +4,7 @@ import re
 from itertools import combinations
 
 from corpora import frame, prose
+from pyspark.sql import functions as F
 from tessera.llm import line_dedup
 from tessera.llm.components import connected_groups
 
@@ -135,9 +136,9 @@ def test_a_passage_that_a_line_repeats_does_not_hide_a_single_edit(spark):
     assert compared(spark, [(line, edited), (line, "bit " + edited), (line, line[::-1])]) == [True, True, False]
 
 
-def test_edits_are_counted_exactly():
+def test_edits_are_counted_exactly(spark):
     """Made-up texts of few letters, with spaces anywhere, up to a few edits apart."""
-    rng, seen = random.Random(3), set()
+    rng, rows = random.Random(3), []
     for _ in range(3000):
         a = "".join(rng.choice("ab c") for _ in range(rng.randint(0, 14)))
         b = list(a)
@@ -145,6 +146,15 @@ def test_edits_are_counted_exactly():
             at = rng.randint(0, len(b))
             b[at:at + rng.randint(0, 1)] = rng.choice(["", "a", "c", " "])
         b, most = "".join(b), rng.randint(0, 6)
-        seen.add(edit_distance(a, b) <= most)
-        assert line_dedup.within_edits(a, b, most) == (edit_distance(a, b) <= most), (a, b, most)
-    assert seen == {True, False}
+        rows.append((a, b, most, edit_distance(a, b) <= most))
+    pairs = frame(spark, rows, "a string, b string, most int, within boolean")
+    got = pairs.withColumn("got", line_dedup.within_edits(F.col("a"), F.col("b"), F.col("most"))).collect()
+    assert {r.within for r in got} == {True, False} and len(got) == 3000
+    assert [r for r in got if r.got != r.within] == []
+
+
+def test_lines_are_compared_without_python_workers(spark, capsys):
+    pairs = frame(spark, [("one two", "one too")], "line_a string, line_b string")
+    pairs.where(line_dedup.similar(0.8)).explain()
+    plan = capsys.readouterr().out
+    assert "levenshtein" in plan and "Python" not in plan
